@@ -120,24 +120,28 @@ def rule_predicates(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> list[tuple
     return rules
 
 
-def clean(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> DataFrame:
+def clean(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC, carry: Sequence[str] = ()) -> DataFrame:
     """Raw flight rows -> clean modelling rows.
 
     Keeps completed flights with a known target, projects the key, the
     pre-departure columns and the target (as an integer), drops rows with a
     null or NaN in any projected column, and keeps values inside the open
     bounds. Strings are kept exactly as delivered. All steps are narrow, so
-    the plan is one scan with pushed-down filters and no shuffle.
+    the plan is one scan with pushed-down filters and no shuffle. ``carry``
+    names extra columns passed through unchanged (not part of the rules).
     """
     df = resolve_aliases(df, spec.aliases)
     for flag in spec.flags:
         if flag in df.columns:
             df = df.where(flag_is_zero(df, flag))
     df = df.where(F.col(spec.target).isNotNull())
-    projected = df.select(*typed_projection(df, spec))
+    typed = typed_projection(df, spec)
+    names = selected_columns(df, spec)
+    projected = df.select(*typed, *[F.col(c) for c in carry if c not in names])
     complete = F.lit(True)
     for f in projected.schema.fields:
-        complete = complete & ~is_missing(F.col(f.name), f.dataType)
+        if f.name in names:
+            complete = complete & ~is_missing(F.col(f.name), f.dataType)
     out = projected.where(complete)
     for name, (low, high) in spec.bounds.items():
         if name in out.columns:
