@@ -131,22 +131,22 @@ def clean(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC, carry: Sequence[str] =
     names extra columns passed through unchanged (not part of the rules).
     """
     df = resolve_aliases(df, spec.aliases)
+    keep = F.col(spec.target).isNotNull()
     for flag in spec.flags:
         if flag in df.columns:
-            df = df.where(flag_is_zero(df, flag))
-    df = df.where(F.col(spec.target).isNotNull())
-    typed = typed_projection(df, spec)
+            keep = flag_is_zero(df, flag) & keep
     names = selected_columns(df, spec)
-    projected = df.select(*typed, *[F.col(c) for c in carry if c not in names])
+    projected = df.where(keep).select(*typed_projection(df, spec),
+                                      *[F.col(c) for c in carry if c not in names])
+    # Complete cases and bounds in one filter over the typed columns.
     complete = F.lit(True)
     for f in projected.schema.fields:
         if f.name in names:
             complete = complete & ~is_missing(F.col(f.name), f.dataType)
-    out = projected.where(complete)
     for name, (low, high) in spec.bounds.items():
-        if name in out.columns:
-            out = out.where((F.col(name) > low) & (F.col(name) < high))
-    return out
+        if name in names:
+            complete = complete & (F.col(name) > low) & (F.col(name) < high)
+    return projected.where(complete)
 
 
 def cleaning_funnel(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> DataFrame:
