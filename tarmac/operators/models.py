@@ -19,7 +19,7 @@ _MODEL_CLASSES = {
 
 
 def estimator(spec: ModelSpec, features: str = "features", label: str = "label"):
-    return getattr(cls, spec.estimator)(featuresCol=features, labelCol=label, **spec.params)
+    return getattr(cls, spec.estimator)(featuresCol=features, labelCol=label, **spec.params, **spec.tuning)
 
 
 def fit(spec: ModelSpec, train: DataFrame):

@@ -33,14 +33,36 @@ SPECS = {s.name: s for s in presets.MODEL_SPECS}
 
 # ---------------------------------------------------------------- stages
 
+def spread(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Repartition to the cluster's parallelism when the input has fewer
+    partitions than cores (a few large files); large inputs keep their scan
+    partitioning. Returns the frame and whether it was repartitioned."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores), True
+    return df, False
+
+
 def features_job(spark: SparkSession, enriched: DataFrame, zones: Zones) -> DataFrame:
     """Fit the feature transform on ``enriched``, save it, store the feature
-    table (record_id, features, label, draws) and the feature manifest."""
-    model = vec.feature_pipeline().fit(enriched)
-    model.write().overwrite().save(zones.uri("models", "feature_transform"))
-    table = sampling.with_draws(vec.to_labeled(model.transform(enriched)))
-    path = zones.uri("processed", "flights_features")
-    write_table(table, path)
+    table (record_id, features, label, draws) and the feature manifest.
+
+    The split draws are taken in the scan's own projection, before any
+    repartitioning, so they do not depend on shuffle order.
+    """
+    drawn, spread_out = spread(sampling.with_draws(enriched))
+    if spread_out:
+        drawn = drawn.persist()
+    try:
+        model = vec.feature_pipeline().fit(drawn)
+        model.write().overwrite().save(zones.uri("models", "feature_transform"))
+        table = model.transform(drawn).select("record_id", vec.FEATURES_COL,
+                                              F.col(presets.TARGET).cast("double").alias("label"),
+                                              "u_split", "u_sample")
+        path = zones.uri("processed", "flights_features")
+        write_table(table, path)
+    finally:
+        drawn.unpersist()
     manifest = vec.manifest(spark)
     write_summary(manifest.agg(
         F.array(*[F.lit(c) for c in presets.NUMERIC_FEATURES]).alias("numerical"),
@@ -78,7 +100,8 @@ def train_job(spark: SparkSession, split: DataFrame, zones: Zones,
               names: Sequence[str] = tuple(presets.MODEL_ORDER)) -> tuple[dict, DataFrame]:
     """Fit the named models on the kept train rows (cached once for all fits),
     save each under models/<name> and write the training summary."""
-    train = split.where(F.col("kept")).select("features", "label").persist()
+    train, _ = spread(split.where(F.col("kept")).select("features", "label"))
+    train = train.persist()
     test = split.where(F.col("split") == "test").select("record_id", "features", "label")
     fitted, rows = {}, []
     try:

@@ -103,11 +103,21 @@ TEST_FRACTION = 0.2
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """One classifier: its name, MLlib estimator class name and parameters."""
+    """One classifier: its name, MLlib estimator class name and parameters.
+
+    ``tuning`` holds execution settings that change how fast a model is
+    fitted, not which model is fitted (tree node caching, aggregation memory).
+    """
 
     name: str
     estimator: str
     params: dict = field(default_factory=dict)
+    tuning: dict = field(default_factory=dict)
+
+
+# Tree learners: keep node ids cached between levels (checkpointed to the
+# session's checkpoint folder) and let each pass split more nodes at once.
+TREE_TUNING = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
 
 MODEL_SPECS = [
@@ -117,8 +127,8 @@ MODEL_SPECS = [
     ModelSpec("random_forest", "RandomForestClassifier",
               {"numTrees": 50, "maxDepth": 10, "minInstancesPerNode": 5,
                "featureSubsetStrategy": "sqrt", "impurity": "gini", "maxBins": 32,
-               "bootstrap": True, "seed": SEED}),
+               "bootstrap": True, "seed": SEED}, TREE_TUNING),
     ModelSpec("gbt", "GBTClassifier",
               {"maxIter": 3, "maxDepth": 4, "stepSize": 0.1, "lossType": "logistic",
-               "maxBins": 32, "featureSubsetStrategy": "all", "seed": SEED}),
+               "maxBins": 32, "featureSubsetStrategy": "all", "seed": SEED}, TREE_TUNING),
 ]
