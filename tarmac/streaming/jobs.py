@@ -7,12 +7,16 @@ checkpoint records source offsets and committed batches, so a job stopped at
 any point resumes where it stopped without losing or repeating rows:
 
 - appends go through Spark's file sink, which commits each batch exactly once;
-- merges go through ``foreachBatch`` into tables versioned by batch id, and a
-  replayed batch rewrites its own version from the version before it.
+- running results (daily counts, the latest version of each flight) live in
+  the checkpoint's state store; each batch appends only the rows it changed
+  to a changelog folder named by batch id, so a replayed batch rewrites the
+  same rows and a batch costs its own size, not the table's.
 
 No watermark is set: deliveries may land weeks after the flight date and
-still count, and the keyed state (one row per flight date and carrier, or
-per flight) is bounded by the calendar, not by the stream's length.
+still count. Keyed state grows with the number of flights (and load ids);
+for large streams use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on local
+disk with checkpointed changes.
 """
 
 from __future__ import annotations
@@ -23,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import presets
 from tarmac.operators.clean import clean
-from tarmac.plans import versions as version_jobs
 from tarmac.plans.ingest import land_archives_job
 from tarmac.sources.zones import Zones
 
@@ -60,48 +63,74 @@ def daily_delay_counts(source: DataFrame) -> DataFrame:
         F.count_if(F.col(presets.TARGET) == 1).alias("delayed"))
 
 
-def _versioned_replace(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
-                       key: list[str]) -> None:
-    """Write version ``batch_id`` of ``table``: the previous version with the
-    batch's keys replaced by the batch's rows."""
-    root = f"{table.rstrip('/')}/v"
-    last = version_jobs._last_version(spark, root, below=batch_id)
-    if last is None:
-        merged = batch
-    else:
-        prev = spark.read.parquet(f"{root}={last}/current")
-        merged = prev.join(batch.select(*key), key, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(f"{root}={batch_id}/current")
+def _changelog(table: str):
+    """foreachBatch sink: the batch's changed rows go to ``changes/batch=<id>``.
 
+    Overwriting that one folder makes a replayed batch write the same rows
+    again, so replays change nothing; each batch costs only its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/changes/batch={batch_id}")
+    return write
 
-def keep_daily_counts(source: DataFrame, table: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep running daily counts in ``table``; each batch's updated counts
-    replace the stored rows of their keys (state lives in the checkpoint)."""
-    spark = source.sparkSession
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _versioned_replace(spark, table, batch, batch_id, ["FlightDate", "Reporting_Airline"])
-        finally:
-            batch.unpersist()
+def read_changelog(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
+    """Current rows of a changelog table: per key, the row of the latest batch.
+
+    A grouped ``max_by`` (partially aggregated before its shuffle), so reading
+    scales with the table like any aggregate.
+    """
+    changes = spark.read.parquet(f"{table.rstrip('/')}/changes")
+    payload = [c for c in changes.columns if c not in key and c != "batch"]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*payload), "batch").alias("r"))
+    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in payload])
+
 
+def keep_daily_counts(source: DataFrame, table: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep running daily counts: the aggregation state lives in the
+    checkpoint's state store and each batch appends its updated counts to the
+    changelog of ``table`` (read with :func:`read_daily_counts`)."""
     writer = (daily_delay_counts(source).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(merge))
+              .option("checkpointLocation", checkpoint).foreachBatch(_changelog(table)))
     return _trigger(writer, available_now).start()
 
 
+def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
+    return read_changelog(spark, table, ["FlightDate", "Reporting_Airline"])
+
+
+def current_versions(source: DataFrame, key: list[str] = presets.FLIGHT_KEY,
+                     payload: list[str] = presets.VERSION_COLUMNS) -> DataFrame:
+    """Streaming latest version per flight and its count of distinct load ids.
+
+    ``dropDuplicates`` on the load id keeps one row per delivered line (its
+    state is keyed and spread by load id), so ``versions`` is a plain count;
+    the latest version is the maximum of (landed_at, record_id, payload).
+    """
+    key, payload = list(key), list(payload)
+    once = source.select(*key, *payload).dropDuplicates([presets.ROW_KEY])
+    order = F.struct(F.col("landed_at").alias("o0"), F.col(presets.ROW_KEY).alias("o1"),
+                     *[F.col(c) for c in payload])
+    agg = once.groupBy(*key).agg(F.max(order).alias("b"), F.count(F.lit(1)).alias("versions"))
+    return agg.select(*key, *[F.col(f"b.{c}").alias(c) for c in payload], F.col("versions").cast("long"))
+
+
 def upsert_flights(source: DataFrame, table: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Merge each batch into the current-flights table (latest version per flight)."""
-    spark = source.sparkSession
+    """Merge deliveries into the current-flights table as they land.
+
+    The state store holds each flight's latest version; every batch appends
+    the flights it changed to the changelog of ``table`` (read with
+    :func:`read_current_flights`). A replayed batch rewrites its own changes.
+    """
+    writer = (current_versions(source).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(_changelog(table)))
+    return _trigger(writer, available_now).start()
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version_jobs.upsert_job(spark, batch, table, version=batch_id)
 
-    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _trigger(writer, available_now).start()
+def read_current_flights(spark: SparkSession, table: str) -> DataFrame:
+    return read_changelog(spark, table, list(presets.FLIGHT_KEY))
 
 
 def land_archive_stream(source: DataFrame, landing_log: DataFrame, zones: Zones, checkpoint: str,
@@ -120,11 +149,6 @@ def land_archive_stream(source: DataFrame, landing_log: DataFrame, zones: Zones,
     return _trigger(writer, available_now).start()
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """Latest committed version of a table kept by a merging stream."""
-    return version_jobs.read_current(spark, table)
-
-
 def archive_outcomes(spark: SparkSession, zones: Zones) -> DataFrame:
     """Outcomes of every landed batch (archive_name, status, member_name, data_lines)."""
     return spark.read.parquet(zones.uri("output", "archive_outcomes")).drop("batch")

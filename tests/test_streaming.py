@@ -51,9 +51,12 @@ def test_clean_stream_with_restart(spark, landing):
 
 def test_upsert_stream_equals_batch(spark, landing):
     legs, files, root, land = landing
-    land(files, 0)
+    half = len(files) // 2
+    land(files[:half], 0)
+    jobs.upsert_flights(_source(spark, legs, root), f"{root}/cur", f"{root}/ck").awaitTermination()
+    land(files[half:], half)
     jobs.upsert_flights(_source(spark, legs, root), f"{root}/cur", f"{root}/ck").awaitTermination()
-    got = jobs.read_latest(spark, f"{root}/cur")
+    got = jobs.read_current_flights(spark, f"{root}/cur")
     want = latest_versions(legs)
     assert _sorted(got.select(*want.columns)) == _sorted(want)
 
@@ -62,7 +65,7 @@ def test_daily_counts_stream(spark, landing):
     legs, files, root, land = landing
     land(files, 0)
     jobs.keep_daily_counts(_source(spark, legs, root), f"{root}/counts", f"{root}/ck").awaitTermination()
-    got = jobs.read_latest(spark, f"{root}/counts")
+    got = jobs.read_daily_counts(spark, f"{root}/counts")
     want = jobs.daily_delay_counts(legs)
     assert _sorted(got) == _sorted(want)
-    assert os.path.isdir(f"{root}/ck/state")
+    assert os.path.isdir(f"{root}/ck/state") and os.path.isdir(f"{root}/counts/changes")
