@@ -100,11 +100,11 @@ def running_counts(counts: DataFrame, group: Sequence[str],
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     nxt = F.lead(F.struct("pos", "neg")).over(w)
     out = joined.select(
-        *group, "score", "pos", "neg", "P", "N",
+        *group, "bucket", "score", "pos", "neg", "P", "N",
         (F.col("off_pos") + F.sum("pos").over(upto)).alias("tp"),
         (F.col("off_neg") + F.sum("neg").over(upto)).alias("fp"),
         F.coalesce(nxt, F.col("next_first")).alias("nxt"))
-    return out.select(*group, "score", "pos", "neg", "P", "N", "tp", "fp",
+    return out.select(*group, "bucket", "score", "pos", "neg", "P", "N", "tp", "fp",
                       F.col("nxt.pos").alias("next_pos"), F.col("nxt.neg").alias("next_neg"))
 
 
@@ -150,10 +150,9 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
         last = F.col("next_pos").isNull()
         same_step = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
         rc = rc.where(first | last | ~same_step)
-    pts = rc.select(*group, F.col("score").alias("threshold"),
+    pts = rc.select(*group, "bucket", F.col("score").alias("threshold"),
                     (F.col("fp") / F.col("N")).alias("fpr"),
-                    (F.col("tp") / F.col("P")).alias("tpr"),
-                    F.lit(1).alias("one"))
+                    (F.col("tp") / F.col("P")).alias("tpr"))
     ranked = _running_index(pts, group, "threshold")
     start = (rc.select(*group).distinct()
              .select(*group, F.lit(0).alias("rank"), F.lit(float("inf")).alias("threshold"),
@@ -163,18 +162,20 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
 
 
 def _running_index(df: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Add ``idx`` = 1-based position by ``order`` descending within the group
-    (values distinct per group), computed with bucket offsets so no single
-    task holds a whole group."""
-    keep = [c for c in df.columns if c != "one"]
-    b = _with_buckets(df.withColumn("score", F.col(order)), ROWS_PER_BUCKET)
-    totals = b.groupBy(*group, "bucket").agg(F.count(F.lit(1)).alias("b_n"))
+    """Add ``idx`` = 1-based position by ``order`` descending within the group.
+
+    ``df`` carries the ordered ``bucket`` of :func:`running_counts`; kept rows
+    per bucket give offsets from a tiny prefix table, and the row number
+    inside a bucket completes the index, so no task holds a whole group.
+    """
+    totals = df.groupBy(*group, "bucket").agg(F.count(F.lit(1)).alias("b_n"))
     gw = Window.partitionBy(*group).orderBy(F.desc("bucket")).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "bucket",
                             F.coalesce(F.sum("b_n").over(gw), F.lit(0)).alias("off"))
-    joined = _small_join(b, offsets, group + ["bucket"], offsets.count())
-    w = Window.partitionBy(*group, "bucket").orderBy(F.desc("score"))
+    joined = _small_join(df, offsets, group + ["bucket"], offsets.count())
+    w = Window.partitionBy(*group, "bucket").orderBy(F.desc(order))
+    keep = [c for c in df.columns if c != "bucket"]
     return joined.select(*keep, (F.col("off") + F.row_number().over(w)).alias("idx"))
 
 

@@ -25,7 +25,7 @@ from tarmac.operators.derive import derive
 from tarmac.plans import flights
 from tarmac.plans.legacy import clean_legacy_flights
 from tarmac.plans.scoring import sample_predictions
-from tarmac.sources.tables import write_csv, write_summary, write_table
+from tarmac.sources.tables import write_csv, write_json, write_summary, write_table
 from tarmac.sources.zones import Zones, zones_for
 
 SPECS = {s.name: s for s in presets.MODEL_SPECS}
@@ -142,7 +142,7 @@ def evaluate_job(spark: SparkSession, zones: Zones, test: DataFrame,
     table = metrics.join(best, "model", "left")
     path = zones.uri("output", "all_metrics")
     write_summary(table, path)
-    write_summary(ev.roc_curve(scored, ["model"]), zones.uri("output", "roc_points"))
+    write_json(ev.roc_curve(scored, ["model"]), zones.uri("output", "roc_points"))
     if "gbt" in models:
         write_csv(sample_predictions(scored.where(F.col("model") == "gbt")).drop("record_id"),
                   zones.uri("output", "sample_predictions"))

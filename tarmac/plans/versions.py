@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac import presets
 from tarmac.operators import versions as vops
@@ -36,13 +35,14 @@ def upsert_job(spark: SparkSession, deliveries: DataFrame, table: str,
     versions_root = f"{table.rstrip('/')}/v"
     last = _last_version(spark, versions_root, below=version)
     if last is None:
-        key_schema = deliveries.select(*presets.FLIGHT_KEY, *presets.VERSION_COLUMNS).schema
-        current = spark.createDataFrame([], key_schema).withColumn("versions", F.lit(0).cast("long"))
-        seen = spark.createDataFrame([], deliveries.select(*presets.FLIGHT_KEY, presets.ROW_KEY).schema)
+        # Nothing stored yet: the merge reduces to one aggregate per flight.
+        merged = vops.latest_versions(deliveries)
+        new_seen = deliveries.select(*presets.FLIGHT_KEY, presets.ROW_KEY).dropDuplicates(
+            [*presets.FLIGHT_KEY, presets.ROW_KEY])
     else:
         current = spark.read.parquet(f"{versions_root}={last}/current")
         seen = spark.read.parquet(f"{versions_root}={last}/seen")
-    merged, new_seen = vops.merge_latest(current, seen, deliveries)
+        merged, new_seen = vops.merge_latest(current, seen, deliveries)
     nxt = version if version is not None else (0 if last is None else last + 1)
     write_table(new_seen, f"{versions_root}={nxt}/seen")
     write_table(merged, f"{versions_root}={nxt}/current")

@@ -33,6 +33,11 @@ def write_summary(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
+def write_json(df: DataFrame, path: str) -> None:
+    """Store a table of any size as JSON lines, one file per partition."""
+    df.write.mode("overwrite").json(path)
+
+
 def read_summary(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a JSON summary; a missing path gives an empty frame, not an error."""
     jvm = spark._jvm
