@@ -51,3 +51,27 @@ def class_balance(df: DataFrame, target: str = presets.TARGET, positive: int = 1
     return counts.select(
         F.col(target), F.when(F.col(target) == positive, names[0]).otherwise(names[1]).alias("class_name"),
         F.col("n").cast("long"), pct("n", total).alias("pct")).orderBy(target)
+
+
+def cancellation_causes(df: DataFrame, by: Sequence[str], code: str = "CancellationCode",
+                        flag: str = "Cancelled") -> DataFrame:
+    """(by..., code, cancelled, pct_of_cancelled): cancelled rows per cause code
+    (null is a group), with the code's share of the group's cancellations."""
+    from pyspark.sql import Window
+    counts = (df.where(F.col(flag) == 1).groupBy(*by, code)
+              .agg(F.count(F.lit(1)).alias("cancelled")))
+    total = F.sum("cancelled").over(Window.partitionBy(*by))
+    return counts.select(*by, code, F.col("cancelled").cast("long"),
+                         pct("cancelled", total).alias("pct_of_cancelled"))
+
+
+def delay_minutes_by_cause(df: DataFrame, by: Sequence[str], causes: Sequence[str],
+                           target: str = presets.TARGET) -> DataFrame:
+    """(by..., delayed_flights, <cause>_minutes...) over delayed arrivals.
+
+    Cause minutes are summed with nulls and NaN counting as zero, so a flight
+    without a cause breakdown still counts as delayed."""
+    sums = [F.sum(F.when(F.isnan(c) | F.col(c).isNull(), 0.0).otherwise(F.col(c))).alias(f"{c}_minutes")
+            for c in causes]
+    return (df.where(F.col(target) == 1).groupBy(*by)
+            .agg(F.count(F.lit(1)).cast("long").alias("delayed_flights"), *sums))

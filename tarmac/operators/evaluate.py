@@ -333,3 +333,17 @@ def best_model(metrics: DataFrame, metric_names: Sequence[str] = ("auc_roc", "f1
     return best.select("metric", F.col("b.model").alias("model"),
                        _display_name("b.model", names).alias("display_name"),
                        F.col("b.value").alias("value"))
+
+
+def calibration(scored: DataFrame, group: Sequence[str], bins: int = 10, score: str = "score",
+                label: str = "label") -> DataFrame:
+    """Reliability table: per group and fixed-width score bin [k/bins, (k+1)/bins)
+    (the top bin includes 1), the rows, mean score and observed positive rate."""
+    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    g = (scored.where(F.col(label).isin(0, 1) & ~F.isnan(score))
+         .groupBy(*group, b.alias("bin"))
+         .agg(F.count(F.lit(1)).alias("rows"), F.avg(score).alias("mean_score"),
+              F.avg(F.col(label)).alias("positive_rate")))
+    return g.select(*group, "bin", (F.col("bin") / bins).alias("bin_low"),
+                    ((F.col("bin") + 1) / bins).alias("bin_high"), F.col("rows").cast("long"),
+                    "mean_score", "positive_rate")

@@ -331,3 +331,41 @@ SELECT file_name, MAX(CASE WHEN line_no = 1 THEN text END) AS header, CAST(COUNT
 FROM s GROUP BY file_name
 HAVING MAX(CASE WHEN line_no = 1 THEN text END) IS NULL
     OR MAX(CASE WHEN line_no = 1 THEN text END) <> '""" + presets.EXPORT_HEADER.replace("'", "''") + "'"
+
+CANCELLATION_CAUSES_BY_CARRIER = """WITH c AS (
+  SELECT Reporting_Airline, CancellationCode, COUNT(*) AS cancelled
+  FROM flight_legs WHERE Cancelled = 1 GROUP BY Reporting_Airline, CancellationCode
+)
+SELECT Reporting_Airline, CancellationCode, CAST(cancelled AS BIGINT) AS cancelled,
+       CAST(cancelled AS DOUBLE) * 100.0 / CAST(SUM(cancelled) OVER (PARTITION BY Reporting_Airline) AS DOUBLE)
+         AS pct_of_cancelled
+FROM c"""
+
+DELAY_MINUTES_BY_CAUSE_AND_MONTH = "SELECT Year, Month, CAST(COUNT(*) AS BIGINT) AS delayed_flights, " + ", ".join(
+    f"SUM(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END) AS {c}_minutes"
+    for c in presets.DELAY_CAUSES) + " FROM flight_legs WHERE ArrDel15 = 1 GROUP BY Year, Month"
+
+MODEL_METRICS_BY_MONTH = f"""WITH s AS (
+  SELECT p.model, p.record_id, p.label, p.probability[2] AS score, p.prediction, f.Year, f.Month
+  FROM predictions p JOIN (SELECT DISTINCT record_id, Year, Month FROM flight_legs) f USING (record_id)
+), {_running('model, Year, Month')},
+a AS ({_auc('model, Year, Month')}),
+cm AS (
+  SELECT model, Year, Month, CAST(COUNT(*) AS BIGINT) AS rows,
+         CAST(COUNT_IF(label = 0 AND prediction = 0) AS BIGINT) AS tn,
+         CAST(COUNT_IF(label = 0 AND prediction = 1) AS BIGINT) AS fp,
+         CAST(COUNT_IF(label = 1 AND prediction = 0) AS BIGINT) AS fn,
+         CAST(COUNT_IF(label = 1 AND prediction = 1) AS BIGINT) AS tp
+  FROM s GROUP BY model, Year, Month
+)
+SELECT cm.model, cm.Year, cm.Month, rows, tn, fp, fn, tp, CAST(tp + tn AS DOUBLE) / rows AS accuracy, a.auc
+FROM cm LEFT JOIN a USING (model, Year, Month)"""
+
+SCORE_CALIBRATION = """WITH s AS (
+  SELECT model, label, probability[2] AS score,
+         CAST(LEAST(GREATEST(FLOOR(probability[2] * 10), 0), 9) AS INTEGER) AS bin
+  FROM predictions WHERE label IN (0, 1) AND NOT isnan(probability[2])
+)
+SELECT model, bin, bin / 10 AS bin_low, (bin + 1) / 10 AS bin_high, CAST(COUNT(*) AS BIGINT) AS rows,
+       AVG(score) AS mean_score, AVG(label) AS positive_rate
+FROM s GROUP BY model, bin"""

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tarmac import presets
 from tarmac.operators import clean as clean_ops
 from tarmac.operators import profile as profile_ops
-from tarmac.operators.delay import class_balance, completion_rates, delay_share
+from tarmac.operators.delay import (
+    cancellation_causes,
+    class_balance,
+    completion_rates,
+    delay_minutes_by_cause,
+    delay_share,
+)
 from tarmac.operators.derive import derive
 from tarmac.sources.tables import read_table, write_summary, write_table
 from tarmac.sources.zones import Zones, zones_for
@@ -188,3 +194,16 @@ def delay_share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancel_divert_rates_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled and diverted shares of all raw rows per carrier (null is a group)."""
     return completion_rates(raw_flights(spark, data_dir), ["Reporting_Airline"])
+
+
+def cancellation_causes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled raw rows per carrier and cancellation code, with each code's
+    share of the carrier's cancellations."""
+    return cancellation_causes(raw_flights(spark, data_dir), ["Reporting_Airline"])
+
+
+def delay_minutes_by_cause_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed arrivals per (year, month) and their summed minutes per delay cause."""
+    raw = raw_flights(spark, data_dir)
+    causes = [c for c in presets.DELAY_CAUSES if c in raw.columns]
+    return delay_minutes_by_cause(raw, ["Year", "Month"], causes)

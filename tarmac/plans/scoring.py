@@ -114,3 +114,25 @@ def model_metrics_by_day_period(spark: SparkSession, data_dir: str) -> DataFrame
         *[F.col(c).cast("long") for c in ("tn", "fp", "fn", "tp")],
         ((F.col("tp") + F.col("tn")) / n).alias("accuracy"), "auc")
 
+
+
+def model_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, accuracy and AUC of each model per flight (year, month),
+    to see whether models drift across months."""
+    legs = (read_table(spark, data_dir, "flight_legs").select("record_id", "Year", "Month")
+            .dropDuplicates(["record_id"]))
+    scored = scored_rows(spark, data_dir).join(legs, "record_id", "inner")
+    group = ["model", "Year", "Month"]
+    cm = ev.confusion(scored, group)
+    auc = ev.auc_exact(scored, group).select(*group, "auc")
+    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    return cm.join(auc, group, "left").select(
+        *group, n.cast("long").alias("rows"),
+        *[F.col(c).cast("long") for c in ("tn", "fp", "fn", "tp")],
+        ((F.col("tp") + F.col("tn")) / n).alias("accuracy"), "auc")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and tenth of the score range: rows, mean P(delayed) and the
+    observed delay rate (a reliability table)."""
+    return ev.calibration(scored_rows(spark, data_dir), ["model"], bins=10)

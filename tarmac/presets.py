@@ -88,6 +88,9 @@ FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airlin
 VERSION_COLUMNS = ["record_id", "source_file", "landed_at",
                    "ArrDelay", "ArrDel15", "Cancelled", "Diverted"]
 
+# Minutes of arrival delay by cause, reported on delayed arrivals.
+DELAY_CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
+
 # Model names in their fixed report order, and their display names.
 MODEL_ORDER = ["logistic_regression", "random_forest", "gbt"]
 DISPLAY_NAMES = {
