@@ -45,12 +45,11 @@ def completion_rates(df: DataFrame, by: Sequence[str], flags: Sequence[str] = ("
 def class_balance(df: DataFrame, target: str = presets.TARGET, positive: int = 1,
                   names: tuple[str, str] = ("delayed", "on-time")) -> DataFrame:
     """(target, class_name, n, pct) per target value present, ascending."""
-    from pyspark.sql import Window
+    from tarmac.operators.profile import with_total
     counts = df.groupBy(target).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select(
+    return with_total(counts, "n").select(
         F.col(target), F.when(F.col(target) == positive, names[0]).otherwise(names[1]).alias("class_name"),
-        F.col("n").cast("long"), pct("n", total).alias("pct")).orderBy(target)
+        F.col("n").cast("long"), pct("n", "total").alias("pct")).orderBy(target)
 
 
 def cancellation_causes(df: DataFrame, by: Sequence[str], code: str = "CancellationCode",

@@ -86,13 +86,13 @@ def profile_job(spark: SparkSession, raw: DataFrame, zones: Zones,
         raw_path = zones.uri("processed", "flights_raw")
         write_table(raw, raw_path)
         raw = spark.read.parquet(raw_path)
-    summary = profile_ops.ingest_summary(raw, presets.PROFILE_COLUMNS)
-    files = (raw.agg(F.array_sort(F.collect_set("source_file")).alias("csv_files"))
-             if "source_file" in raw.columns else raw.limit(0).agg(F.array().cast("array<string>")
-                                                                    .alias("csv_files")))
+    # Delivered file names: one per file, so the set stays small.
+    files = (F.array_sort(F.collect_set("source_file")) if "source_file" in raw.columns
+             else F.array().cast("array<string>")).alias("csv_files")
+    summary = profile_ops.ingest_summary(raw, presets.PROFILE_COLUMNS, extra=[files])
     types = F.create_map(*[x for f in raw.schema.fields
                            for x in (F.lit(f.name), F.lit(profile_ops.short_type(f.dataType)))])
-    full = summary.crossJoin(files).withColumn("schema", types)
+    full = summary.withColumn("schema", types)
     out_path = zones.uri("output", "dataset_summary")
     write_summary(full, out_path)
     stored = spark.read.schema(full.schema).json(out_path)
