@@ -85,9 +85,12 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_flight_column(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """Scored rows joined to one column of their flight (copies deduplicated first)."""
-    legs = (read_table(spark, data_dir, "flight_legs").select("record_id", column)
-            .dropDuplicates(["record_id"]))
+    """Scored rows joined to one column of their flight.
+
+    Rows sharing a record_id are identical copies, so ``distinct`` on the two
+    columns leaves one row per record (hash aggregation, combined map-side).
+    """
+    legs = read_table(spark, data_dir, "flight_legs").select("record_id", column).distinct()
     return scored_rows(spark, data_dir).join(legs, "record_id", "inner")
 
 
@@ -119,8 +122,7 @@ def model_metrics_by_day_period(spark: SparkSession, data_dir: str) -> DataFrame
 def model_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and AUC of each model per flight (year, month),
     to see whether models drift across months."""
-    legs = (read_table(spark, data_dir, "flight_legs").select("record_id", "Year", "Month")
-            .dropDuplicates(["record_id"]))
+    legs = read_table(spark, data_dir, "flight_legs").select("record_id", "Year", "Month").distinct()
     scored = scored_rows(spark, data_dir).join(legs, "record_id", "inner")
     group = ["model", "Year", "Month"]
     cm = ev.confusion(scored, group)
