@@ -38,17 +38,31 @@ BROADCAST_ROWS = 1_000_000
 _EXACT = "decimal(38,0)"
 
 
+def _weighted(cond: Column, weight: str | None) -> Column:
+    """Rows meeting ``cond``, counted once each or by their ``weight`` column."""
+    if weight is None:
+        return F.count_if(cond)
+    return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("long")
+
+
+def collapse(scored: DataFrame, cols: Sequence[str], weight: str = "n") -> DataFrame:
+    """Identical rows of ``cols`` collapsed into one row with their count as
+    ``weight`` (combined map-side), so repeated rows never pile onto one key."""
+    return scored.groupBy(*cols).agg(F.count(F.lit(1)).alias(weight))
+
+
 def score_counts(scored: DataFrame, group: Sequence[str], score: str = "score",
-                 label: str = "label") -> DataFrame:
+                 label: str = "label", weight: str | None = None) -> DataFrame:
     """(group..., score, pos, neg): label 1 and label 0 rows per distinct score.
 
-    Rows whose label is neither 0 nor 1 are ignored. The aggregate is
-    partially computed before the shuffle, so hot scores cost nothing extra.
+    Rows whose label is neither 0 nor 1 are ignored; with ``weight`` a row
+    counts as that many rows. The aggregate is partially computed before the
+    shuffle, so hot scores cost nothing extra.
     """
     return (scored.where(F.col(label).isin(0, 1))
             .groupBy(*group, F.col(score).alias("score"))
-            .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                 F.count_if(F.col(label) == 0).alias("neg")))
+            .agg(_weighted(F.col(label) == 1, weight).alias("pos"),
+                 _weighted(F.col(label) == 0, weight).alias("neg")))
 
 
 def _with_buckets(counts: DataFrame, rows_per_bucket: int) -> DataFrame:
@@ -109,14 +123,14 @@ def running_counts(counts: DataFrame, group: Sequence[str],
 
 
 def auc_exact(scored: DataFrame, group: Sequence[str], score: str = "score",
-              label: str = "label") -> DataFrame:
+              label: str = "label", weight: str | None = None) -> DataFrame:
     """(group..., auc, positives, negatives): exact trapezoid area, ties count one half.
 
     AUC = sum over scores of neg * (2 * tp - pos) / (2 * P * N), with the sum
     kept exact in decimal(38,0). Null when a label is absent.
     """
     group = list(group)
-    counts = score_counts(scored, group, score, label)
+    counts = score_counts(scored, group, score, label, weight)
     return _auc_from_counts(counts, group)
 
 
@@ -246,14 +260,14 @@ def auc_binned(scored: DataFrame, group: Sequence[str], score: str = "score",
 
 
 def confusion(scored: DataFrame, group: Sequence[str], label: str = "label",
-              prediction: str = "prediction") -> DataFrame:
+              prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """(group..., tn, fp, fn, tp) from the stored predictions; an empty cell is 0."""
     lab, pred = F.col(label), F.col(prediction)
     return scored.groupBy(*group).agg(
-        F.count_if((lab == 0) & (pred == 0)).alias("tn"),
-        F.count_if((lab == 0) & (pred == 1)).alias("fp"),
-        F.count_if((lab == 1) & (pred == 0)).alias("fn"),
-        F.count_if((lab == 1) & (pred == 1)).alias("tp"))
+        _weighted((lab == 0) & (pred == 0), weight).alias("tn"),
+        _weighted((lab == 0) & (pred == 1), weight).alias("fp"),
+        _weighted((lab == 1) & (pred == 0), weight).alias("fn"),
+        _weighted((lab == 1) & (pred == 1), weight).alias("tp"))
 
 
 def _ratio(num: Column, den: Column) -> Column:

@@ -84,21 +84,36 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(sample.schema).option("header", True).csv(path).orderBy("record_id")
 
 
-def _with_flight_column(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """Scored rows joined to one column of their flight.
+def _with_flight_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Scored rows, collapsed to distinct rows with a weight ``n``, joined to
+    columns of their flight.
 
-    Rows sharing a record_id are identical copies, so ``distinct`` on the two
-    columns leaves one row per record (hash aggregation, combined map-side).
+    Both sides are reduced before the join shuffle: repeated scored rows
+    become one weighted row, and flight copies (identical rows per record_id)
+    one row, so a record repeated any number of times is one join key row.
     """
-    legs = read_table(spark, data_dir, "flight_legs").select("record_id", column).distinct()
-    return scored_rows(spark, data_dir).join(legs, "record_id", "inner")
+    legs = read_table(spark, data_dir, "flight_legs").select("record_id", *columns).distinct()
+    scored = ev.collapse(scored_rows(spark, data_dir),
+                         ["model", "record_id", "label", "score", "prediction"])
+    return scored.join(legs, "record_id", "inner")
+
+
+def _metrics_by(scored: DataFrame, group: list[str]) -> DataFrame:
+    """(group..., rows, tn, fp, fn, tp, accuracy, auc) over weighted scored rows."""
+    cm = ev.confusion(scored, group, weight="n")
+    auc = ev.auc_exact(scored, group, weight="n").select(*group, "auc")
+    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    return cm.join(auc, group, "left").select(
+        *group, n.cast("long").alias("rows"),
+        *[F.col(c).cast("long") for c in ("tn", "fp", "fn", "tp")],
+        ((F.col("tp") + F.col("tn")) / n).alias("accuracy"), "auc")
 
 
 def auc_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC of each model per reporting carrier."""
-    scored = _with_flight_column(spark, data_dir, "Reporting_Airline")
-    auc = ev.auc_exact(scored, ["model", "Reporting_Airline"])
-    rows = scored.groupBy("model", "Reporting_Airline").agg(F.count(F.lit(1)).alias("rows"))
+    scored = _with_flight_columns(spark, data_dir, "Reporting_Airline")
+    auc = ev.auc_exact(scored, ["model", "Reporting_Airline"], weight="n")
+    rows = scored.groupBy("model", "Reporting_Airline").agg(F.sum("n").alias("rows"))
     return rows.join(auc, ["model", "Reporting_Airline"], "left").select(
         "model", "Reporting_Airline", F.col("rows").cast("long"),
         F.coalesce("positives", F.lit(0)).cast("long").alias("positives"), "auc")
@@ -106,32 +121,17 @@ def auc_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_metrics_by_day_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and AUC per model and part of the day."""
-    scored = (_with_flight_column(spark, data_dir, "CRSDepTime")
+    scored = (_with_flight_columns(spark, data_dir, "CRSDepTime")
               .withColumn("DayPeriod", day_period_of(F.col("CRSDepTime"))))
-    group = ["model", "DayPeriod"]
-    cm = ev.confusion(scored, group)
-    auc = ev.auc_exact(scored, group).select(*group, "auc")
-    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
-    return cm.join(auc, group, "left").select(
-        *group, n.cast("long").alias("rows"),
-        *[F.col(c).cast("long") for c in ("tn", "fp", "fn", "tp")],
-        ((F.col("tp") + F.col("tn")) / n).alias("accuracy"), "auc")
+    return _metrics_by(scored, ["model", "DayPeriod"])
 
 
 
 def model_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and AUC of each model per flight (year, month),
     to see whether models drift across months."""
-    legs = read_table(spark, data_dir, "flight_legs").select("record_id", "Year", "Month").distinct()
-    scored = scored_rows(spark, data_dir).join(legs, "record_id", "inner")
-    group = ["model", "Year", "Month"]
-    cm = ev.confusion(scored, group)
-    auc = ev.auc_exact(scored, group).select(*group, "auc")
-    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
-    return cm.join(auc, group, "left").select(
-        *group, n.cast("long").alias("rows"),
-        *[F.col(c).cast("long") for c in ("tn", "fp", "fn", "tp")],
-        ((F.col("tp") + F.col("tn")) / n).alias("accuracy"), "auc")
+    scored = _with_flight_columns(spark, data_dir, "Year", "Month")
+    return _metrics_by(scored, ["model", "Year", "Month"])
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

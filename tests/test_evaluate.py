@@ -134,3 +134,17 @@ def test_auc_matches_brute_force(spark, data):
     got = ev.auc_exact(_scored(spark, rows), ["model"]).first().auc
     want = _brute_auc(rows)
     assert (got is None and want is None) or got == pytest.approx(want, abs=1e-12)
+
+
+def test_weighted_rows_equal_repeated_rows(spark):
+    rnd = random.Random(11)
+    rows = [(round(rnd.random(), 1), int(rnd.random() < 0.4)) for _ in range(300)]
+    rows += [(0.7, 1)] * 500  # one hot record repeated: a large share of all rows
+    raw = _scored(spark, rows)
+    weighted = ev.collapse(raw, ["model", "score", "label", "prediction"])
+    assert weighted.count() < 60
+    a = ev.auc_exact(raw, ["model"]).first()
+    b = ev.auc_exact(weighted, ["model"], weight="n").first()
+    assert (b.positives, b.negatives) == (a.positives, a.negatives)
+    assert b.auc == pytest.approx(a.auc, abs=1e-15)
+    assert ev.confusion(raw, ["model"]).first() == ev.confusion(weighted, ["model"], weight="n").first()
