@@ -49,30 +49,38 @@ def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> Data
     return df.withColumnsRenamed(renames) if renames else df
 
 
-def _dtype(df: DataFrame, name: str):
-    return df.schema[name].dataType
+def _types(df: DataFrame) -> dict:
+    """Column name -> data type, fetched from the plan once."""
+    return {f.name: f.dataType for f in df.schema.fields}
 
 
-def flag_is_zero(df: DataFrame, name: str) -> Column:
+def _dtype(df: DataFrame, name: str, types: dict | None = None):
+    return (types or _types(df))[name]
+
+
+def flag_is_zero(df: DataFrame, name: str, types: dict | None = None) -> Column:
     """The flag equals 0; a null or unreadable flag does not."""
-    value = as_double(F.col(name), _dtype(df, name))
+    value = as_double(F.col(name), _dtype(df, name, types))
     return F.coalesce(value == 0, F.lit(False))
 
 
-def selected_columns(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> list[str]:
+def selected_columns(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC, types: dict | None = None) -> list[str]:
     """Key, then the present feature columns in list order, then the target."""
-    if spec.target not in df.columns:
+    present = types if types is not None else _types(df)
+    if spec.target not in present:
         raise ValueError(f"target column {spec.target!r} is missing")
-    cols = [c for c in spec.features if c in df.columns]
-    lead = [spec.key] if spec.key and spec.key in df.columns else []
+    cols = [c for c in spec.features if c in present]
+    lead = [spec.key] if spec.key and spec.key in present else []
     return lead + cols + [spec.target]
 
 
-def typed_projection(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> list[Column]:
+def typed_projection(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC,
+                     types: dict | None = None) -> list[Column]:
     """Projected columns with their clean types; casts only where the type differs."""
+    types = types if types is not None else _types(df)
     out = []
-    for name in selected_columns(df, spec):
-        dt = _dtype(df, name)
+    for name in selected_columns(df, spec, types):
+        dt = types[name]
         if name in spec.int_columns or name == spec.target:
             expr = as_int(F.col(name), dt) if not isinstance(dt, IntegerType) else F.col(name)
         elif name in spec.double_columns:
@@ -89,31 +97,32 @@ def rule_predicates(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> list[tuple
     Predicates refer to raw columns (after aliasing), so they can all be
     evaluated side by side in one aggregate.
     """
+    types = _types(df)
     rules: list[tuple[str, Column]] = []
     names = {"Cancelled": "cancelled", "Diverted": "diverted"}
     for flag in spec.flags:
-        if flag in df.columns:
-            rules.append((names.get(flag, flag.lower()), flag_is_zero(df, flag)))
+        if flag in types:
+            rules.append((names.get(flag, flag.lower()), flag_is_zero(df, flag, types)))
         else:
             rules.append((names.get(flag, flag.lower()), F.lit(True)))
     rules.append(("null_target", F.col(spec.target).isNotNull()))
 
     complete = F.lit(True)
-    typed_cols = dict(zip(selected_columns(df, spec), typed_projection(df, spec)))
+    typed_cols = dict(zip(selected_columns(df, spec, types), typed_projection(df, spec, types)))
     for name, expr in typed_cols.items():
         if name in spec.int_columns or name == spec.target:
             clean_type = IntegerType()
         elif name in spec.double_columns:
             clean_type = DoubleType()
         else:
-            clean_type = _dtype(df, name)
+            clean_type = types[name]
         complete = complete & ~is_missing(expr, clean_type)
     rules.append(("incomplete", complete))
 
     for name, (low, high) in spec.bounds.items():
         rule = "distance" if name == "Distance" else "duration" if name == "CRSElapsedTime" else name
-        if name in df.columns:
-            v = typed_cols.get(name, as_double(F.col(name), _dtype(df, name)))
+        if name in types:
+            v = typed_cols.get(name, as_double(F.col(name), types[name]))
             rules.append((rule, F.coalesce((v > low) & (v < high), F.lit(False))))
         else:
             rules.append((rule, F.lit(True)))
@@ -131,18 +140,20 @@ def clean(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC, carry: Sequence[str] =
     names extra columns passed through unchanged (not part of the rules).
     """
     df = resolve_aliases(df, spec.aliases)
+    types = _types(df)
     keep = F.col(spec.target).isNotNull()
     for flag in spec.flags:
-        if flag in df.columns:
-            keep = flag_is_zero(df, flag) & keep
-    names = selected_columns(df, spec)
-    projected = df.where(keep).select(*typed_projection(df, spec),
+        if flag in types:
+            keep = flag_is_zero(df, flag, types) & keep
+    names = selected_columns(df, spec, types)
+    projected = df.where(keep).select(*typed_projection(df, spec, types),
                                       *[F.col(c) for c in carry if c not in names])
     # Complete cases and bounds in one filter over the typed columns.
     complete = F.lit(True)
-    for f in projected.schema.fields:
-        if f.name in names:
-            complete = complete & ~is_missing(F.col(f.name), f.dataType)
+    for name in names:
+        clean_type = (IntegerType() if name in spec.int_columns or name == spec.target
+                      else DoubleType() if name in spec.double_columns else types[name])
+        complete = complete & ~is_missing(F.col(name), clean_type)
     for name, (low, high) in spec.bounds.items():
         if name in names:
             complete = complete & (F.col(name) > low) & (F.col(name) < high)
