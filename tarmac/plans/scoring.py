@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac import presets
 from tarmac.functions.columns import round_half_up
 from tarmac.operators import evaluate as ev
 from tarmac.operators.derive import day_period_of
