@@ -242,7 +242,8 @@ def auc_binned(scored: DataFrame, group: Sequence[str], score: str = "score",
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
         F.min("score").alias("low"))
     # Coarsen global buckets to the group's own quantile bins (small table).
-    own = per_bucket.join(F.broadcast(q), group, "left").select(
+    # q has one row per group, and its rows were just counted on the driver.
+    own = _small_join(per_bucket, q, group, len(edges_rows)).select(
         *group, "pos", "neg",
         F.coalesce(F.size(F.filter(F.array_distinct(F.col("edges")),
                                    lambda e: e <= F.col("low"))), F.lit(0)).alias("bin"),
