@@ -6,6 +6,10 @@ streamed line by line and emitted in bounded batches, so an archive is never
 expanded in memory and never passes through the driver. A damaged archive
 becomes an outcome row ('corrupt'), never a failed job.
 
+Arrow batches sent to the workers are capped in bytes
+(``spark.sql.execution.arrow.maxBytesPerBatch``, 64 MB by default), so a
+batch holds a few archives, or one when an archive is larger than the cap.
+
 The worker functions are built by factories so that they are shipped to the
 executors by value and need nothing but the standard library and pandas.
 """
