@@ -65,37 +65,51 @@ def score_counts(scored: DataFrame, group: Sequence[str], score: str = "score",
                  _weighted(F.col(label) == 0, weight).alias("neg")))
 
 
-def _with_buckets(counts: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """Add an ordered ``bucket`` column: equal-rank ranges of ``score``."""
+def _with_buckets(counts: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """Add an ordered ``bucket`` column (equal-rank ranges of ``score``);
+    also returns the row count of ``counts``."""
     n = counts.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
-        return counts.withColumn("bucket", F.lit(0.0))
+        return counts.withColumn("bucket", F.lit(0.0)), n
     probs = [i / buckets for i in range(1, buckets)]
     edges = counts.where(~F.isnan("score")).approxQuantile("score", probs, 1.0 / (buckets * 10))
     splits = sorted(set(e for e in edges if e is not None and not math.isnan(e)))
     splits = [float("-inf")] + splits + [float("inf")]
     if len(splits) < 3:
-        return counts.withColumn("bucket", F.lit(0.0))
+        return counts.withColumn("bucket", F.lit(0.0)), n
     return Bucketizer(splits=splits, inputCol="score", outputCol="bucket",
-                      handleInvalid="keep").transform(counts)
+                      handleInvalid="keep").transform(counts), n
 
 
 def _small_join(big: DataFrame, small: DataFrame, on: list[str], bound: int) -> DataFrame:
-    """Join with ``small`` broadcast when its row count is known to be within ``bound``."""
+    """Left join with ``small`` broadcast when ``bound``, a proven upper bound
+    of its row count, is within ``BROADCAST_ROWS``; a shuffle join otherwise."""
     if bound <= BROADCAST_ROWS:
         return big.join(F.broadcast(small), on, "left")
     return big.join(small, on, "left")
 
 
+def _offsets_bound(offsets: DataFrame, rows: int) -> int:
+    """Upper bound of the offsets table's rows: it has at most one row per input
+    row, so counting is needed only when the input itself is large."""
+    return rows if rows <= BROADCAST_ROWS else offsets.count()
+
+
 def running_counts(counts: DataFrame, group: Sequence[str],
                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per distinct score: tp / fp = positives / negatives scoring at least it,
     P / N = group totals, and the next-lower score's (pos, neg) as
     ``next_pos`` / ``next_neg`` (null at the lowest score)."""
+    return _running_counts(counts, group, rows_per_bucket)[0]
+
+
+def _running_counts(counts: DataFrame, group: Sequence[str],
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+    """:func:`running_counts` and the number of distinct-score rows."""
     group = list(group)
     counts = counts.persist()
-    b = _with_buckets(counts, rows_per_bucket)
+    b, n = _with_buckets(counts, rows_per_bucket)
     totals = (b.groupBy(*group, "bucket")
               .agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"),
                    F.max_by(F.struct("pos", "neg"), "score").alias("b_first")))
@@ -108,8 +122,7 @@ def running_counts(counts: DataFrame, group: Sequence[str],
         F.sum("b_pos").over(Window.partitionBy(*group)).alias("P"),
         F.sum("b_neg").over(Window.partitionBy(*group)).alias("N"),
         F.lead("b_first").over(gw).alias("next_first"))
-    n_groups_buckets = offsets.count()
-    joined = _small_join(b, offsets, group + ["bucket"], n_groups_buckets)
+    joined = _small_join(b, offsets, group + ["bucket"], _offsets_bound(offsets, n))
     w = Window.partitionBy(*group, "bucket").orderBy(F.desc("score"))
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     nxt = F.lead(F.struct("pos", "neg")).over(w)
@@ -119,7 +132,7 @@ def running_counts(counts: DataFrame, group: Sequence[str],
         (F.col("off_neg") + F.sum("neg").over(upto)).alias("fp"),
         F.coalesce(nxt, F.col("next_first")).alias("nxt"))
     return out.select(*group, "bucket", "score", "pos", "neg", "P", "N", "tp", "fp",
-                      F.col("nxt.pos").alias("next_pos"), F.col("nxt.neg").alias("next_neg"))
+                      F.col("nxt.pos").alias("next_pos"), F.col("nxt.neg").alias("next_neg")), n
 
 
 def auc_exact(scored: DataFrame, group: Sequence[str], score: str = "score",
@@ -157,7 +170,7 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
     its step out are equal. Groups lacking either label give no rows.
     """
     group = list(group)
-    rc = running_counts(score_counts(scored, group, score, label), group)
+    rc, n = _running_counts(score_counts(scored, group, score, label), group)
     rc = rc.where((F.col("P") > 0) & (F.col("N") > 0))
     if drop_intermediate:
         first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
@@ -167,7 +180,7 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
     pts = rc.select(*group, "bucket", F.col("score").alias("threshold"),
                     (F.col("fp") / F.col("N")).alias("fpr"),
                     (F.col("tp") / F.col("P")).alias("tpr"))
-    ranked = _running_index(pts, group, "threshold")
+    ranked = _running_index(pts, group, "threshold", n)
     start = (rc.select(*group).distinct()
              .select(*group, F.lit(0).alias("rank"), F.lit(float("inf")).alias("threshold"),
                      F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")))
@@ -175,7 +188,7 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
                                            "threshold", "fpr", "tpr"))
 
 
-def _running_index(df: DataFrame, group: list[str], order: str) -> DataFrame:
+def _running_index(df: DataFrame, group: list[str], order: str, rows: int) -> DataFrame:
     """Add ``idx`` = 1-based position by ``order`` descending within the group.
 
     ``df`` carries the ordered ``bucket`` of :func:`running_counts`; kept rows
@@ -187,7 +200,8 @@ def _running_index(df: DataFrame, group: list[str], order: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "bucket",
                             F.coalesce(F.sum("b_n").over(gw), F.lit(0)).alias("off"))
-    joined = _small_join(df, offsets, group + ["bucket"], offsets.count())
+    # ``rows`` bounds the rows of ``df``, hence of its per-bucket offsets.
+    joined = _small_join(df, offsets, group + ["bucket"], _offsets_bound(offsets, rows))
     w = Window.partitionBy(*group, "bucket").orderBy(F.desc(order))
     keep = [c for c in df.columns if c != "bucket"]
     return joined.select(*keep, (F.col("off") + F.row_number().over(w)).alias("idx"))

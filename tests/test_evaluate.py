@@ -114,6 +114,8 @@ def test_bucketed_running_sums_equal_single_window(spark, monkeypatch):
     monkeypatch.setattr(ev, "ROWS_PER_BUCKET", 7)
     assert ev.auc_exact(s, ["model"]).first().auc == pytest.approx(single_auc, abs=1e-15)
     assert [tuple(r) for r in ev.roc_curve(s, ["model"]).orderBy("rank").collect()] == single_curve
+    monkeypatch.setattr(ev, "BROADCAST_ROWS", 0)  # offsets joined by shuffle instead
+    assert [tuple(r) for r in ev.roc_curve(s, ["model"]).orderBy("rank").collect()] == single_curve
     assert single_auc == pytest.approx(_brute_auc(rows), abs=1e-12)
 
 
