@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 from tarmac import presets
 
 
-def dedup_records(df: DataFrame, key: str = presets.ROW_KEY) -> DataFrame:
-    """One row per distinct ``key``; copies are identical, so any one is kept."""
-    return df.dropDuplicates([key])
+def dedup_records(df: DataFrame, key: str = presets.ROW_KEY, copies_identical: bool = True) -> DataFrame:
+    """One row per distinct ``key``.
+
+    When rows sharing the key are identical copies (as delivered load ids
+    are), a hash ``distinct`` over all columns gives exactly that and is
+    combined map-side; otherwise one arbitrary row per key is kept with
+    ``dropDuplicates`` (a sort-based aggregate).
+    """
+    return df.distinct() if copies_identical else df.dropDuplicates([key])
 
 
 def _latest_struct(order: Sequence[str], payload: Sequence[str]):
