@@ -75,14 +75,16 @@ def slot_statistics(df: DataFrame, col: str = RAW_COL) -> DataFrame:
 def hashed_slots(df: DataFrame, key: str = presets.ROW_KEY,
                  hashed: Sequence[str] = tuple(presets.HASHED_FEATURES),
                  slots: int = presets.HASH_SLOTS) -> DataFrame:
-    """(key, slot, weight): the non-zero hashed-category slots of each row."""
+    """(key, slot, weight): the non-zero hashed-category slots of each row.
+
+    The slots are exploded and filtered in generated code (no per-element
+    lambda), which keeps this a single narrow pass over the rows.
+    """
     hasher = FeatureHasher(inputCols=list(hashed), outputCol=HASHED_COL, numFeatures=slots)
     h = hasher.transform(df.select(key, *hashed))
-    arr = vector_to_array(HASHED_COL)
-    nonzero = F.filter(F.arrays_zip(F.sequence(F.lit(0), F.lit(slots - 1)).alias("slot"), arr.alias("w")),
-                       lambda e: e["w"] != 0)
-    return h.select(key, F.inline(nonzero)).select(key, F.col("slot").cast("int"),
-                                                   F.col("w").alias("weight"))
+    return (h.select(key, F.posexplode(vector_to_array(HASHED_COL)).alias("slot", "weight"))
+            .where(F.col("weight") != 0)
+            .select(key, F.col("slot").cast("int"), "weight"))
 
 
 def to_labeled(df: DataFrame, target: str = presets.TARGET, key: str | None = presets.ROW_KEY) -> DataFrame:
