@@ -272,7 +272,10 @@ def end_to_end_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_category_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero hashed-category slots (before scaling) of each distinct clean flight."""
-    enriched = flights.enriched_rows(spark, data_dir).dropDuplicates(["record_id"])
+    # Rows sharing a record_id are identical copies: a hash distinct on the
+    # hashed columns leaves one row per record.
+    enriched = (flights.enriched_rows(spark, data_dir)
+                .select("record_id", *presets.HASHED_FEATURES).distinct())
     return vec.hashed_slots(enriched)
 
 
