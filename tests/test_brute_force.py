@@ -368,3 +368,22 @@ def test_feature_vectors_have_310_slots(spark, sf0001):
     assert {r[0] for r in feats.select(F.size("features")).distinct().collect()} == {310}
     assert vec.manifest(spark).count() == 310
     assert {r.label for r in feats.select("label").distinct().collect()} <= {0.0, 1.0}
+
+
+def test_ratio_and_summary_laws_at_scale(spark, sf01):
+    clean = flights.clean_rows(spark, sf01)
+    classes = {r[0]: r[1] for r in clean.groupBy("ArrDel15").count().collect()}
+    p, n = classes.get(1, 0), classes.get(0, 0)
+    total = p + n
+    ratio = modelling.sampling_ratio(spark, sf01).first()
+    assert total >= 100_000
+    assert ratio.ratio == min(1.0, ratio.n1 / max(1, ratio.n0))
+    assert abs((ratio.n0 + ratio.n1) - 0.8 * total) <= 0.01 * 0.8 * total
+    assert abs(ratio.ratio - (1.0 if p >= n else p / n)) <= 0.03 * (1.0 if p >= n else p / n)
+    summary = modelling.dataset_summary(spark, sf01).first()
+    raw = pq.read_metadata(os.path.join(sf01, "flight_legs.parquet"))
+    assert (summary.raw_rows, summary.raw_cols, summary.clean_rows) == (raw.num_rows, raw.num_columns, total)
+    assert abs(summary.test_rows - 0.2 * total) <= 0.01 * 0.2 * total
+    split = modelling.split_and_balance(spark, sf01)
+    train_pos = split.where("split = 'train' AND label = 1").count()
+    assert abs(summary.train_rows - 2 * train_pos) <= 0.05 * 2 * train_pos
