@@ -199,9 +199,12 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw size, clean rows, balanced train rows and test rows in one row."""
     raw = flights.raw_flights(spark, data_dir)
     _, stats = _split(spark, data_dir, zones_for(spark, "split"))
-    clean_rows = flights.clean_rows(spark, data_dir).count()
+    # One aggregate gives both sizes: rows before the first rule and after the last.
+    steps = flights.cleaning_funnel(spark, data_dir).orderBy("step").collect()
+    raw_rows = steps[0]["remaining"] + steps[0]["removed"]
+    clean_rows = steps[-1]["remaining"]
     return spark.createDataFrame(
-        [(raw.count(), len(raw.columns), clean_rows, stats["train_rows"], stats["test_rows"])],
+        [(raw_rows, len(raw.columns), clean_rows, stats["train_rows"], stats["test_rows"])],
         "raw_rows long, raw_cols int, clean_rows long, train_rows long, test_rows long")
 
 
