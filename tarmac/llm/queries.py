@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import mixing, pieces, pii, quality, simhash
+from tarmac.llm import language, licenses, mixing, pieces, pii, quality, simhash, token_files, toxicity
 from tarmac.sources.tables import read_table
 
 
@@ -19,6 +19,42 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(folder, name)
 
 
+def _held_out(folds: int, fold: int):
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, by a model that never saw the labels of the held-out ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    sample = toxicity.labelled_texts(docs, labels.filter(~_held_out(5, 0)))
+    model = toxicity.train(sample["text"].tolist(), sample["toxic"].to_numpy())
+    return docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity(spark, F.col("text"), model).alias(
+        "score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, by a model that never saw the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    sample = language.labelled_texts(docs.filter(~_held_out(4, 2)))
+    model = language.train(sample["text"].tolist(), sample["lang"].tolist())
+    return docs.select("doc_id", _held_out(4, 2).alias("held_out"), language.language(spark, F.col("text"), model).alias(
+        "found")).select("doc_id", "held_out", "found.*")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the documents' token ids to binary files and reads each document back by its key."""
+    docs = read_table(spark, data_dir, "documents")
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        store = token_files.write_store(spark, docs, f.read(), end_id=2)
+    return token_files.look_up(spark, token_files.document_keys(docs), store).select(
+        "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents consist of or state in a line."""
+    return licenses.license_matches(read_table(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers."""
     docs = read_table(spark, data_dir, "documents")
