@@ -25,7 +25,7 @@ the library's own mark for a space (U+2581) decodes to a space.
 from __future__ import annotations
 
 import re
-from collections import OrderedDict
+from array import array
 from functools import cache
 
 import numpy as np
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import free_name, stored
 
 SPACE = "▁"
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 MERGED_WHOLE = 64
 NEVER = float("inf")
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
@@ -64,7 +64,7 @@ class Vocabulary:
         self.bytes = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
         self.bytes |= {i: bytes([b]) for b, i in self.byte_ids.items()} | {self.unknown: " ⁇ ".encode()}
         self.stable_pairs: dict[tuple[str, str], bool] = {}
-        self.words: OrderedDict[str, list[int]] = OrderedDict()
+        self.words: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """The split of a short text by merging its best pair, leftmost first, until none is left."""
@@ -124,21 +124,20 @@ class Vocabulary:
                 ids.append(self.unknown)
         return ids
 
-    def words_to_ids(self, text: str) -> list[int]:
+    def words_to_ids(self, text: str) -> np.ndarray:
         """Ids of a text that begins and ends at word borders; merging a short word is the quickest way to its path."""
-        ids: list[int] = []
-        known = self.words
+        known, parts = self.words, []
         for word in _WORD.findall(text):
             found = known.get(word)
             if found is None:
                 short = len(word) <= MERGED_WHOLE
-                found = self.to_ids(self.merged(word) if short else self.path(word, 0, "", len(word)))
+                found = array("i", self.to_ids(self.merged(word) if short else self.path(word, 0, "", len(word)))).tobytes()
                 if short:
                     if len(known) >= REMEMBERED:
-                        known.popitem(last=False)
+                        known.clear()
                     known[word] = found
-            ids += found
-        return ids
+            parts.append(found)
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids) -> str:
         text = b"".join([self.bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
@@ -229,8 +228,8 @@ def encode(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text
     @F.pandas_udf("array<int>")
     def whole(texts: pd.Series) -> pd.Series:
         v = _vocabulary(shared.value)
-        return pd.Series([None if t is None else np.array(
-            v.words_to_ids(SPACE + t.replace(" ", SPACE)) if t else [], np.int32) for t in texts], dtype=object)
+        return pd.Series([None if t is None else v.words_to_ids(SPACE + t.replace(" ", SPACE) if t else "")
+                          for t in texts], dtype=object)
 
     pair = "array<struct<a:bigint,b:bigint,c:bigint,d:bigint>>"
 
