@@ -143,7 +143,10 @@ def keep_good_documents(docs: DataFrame, rules: Rules = Rules(),
     figures = measured(docs.select(F.col(host).alias("host"), F.col(text).alias("text")), rules, "text", "m")
     hosts = stored(host_verdicts(stored(figures.select("host", "m.base_failed", "m.n_failed"), "host-failures"),
                                  rules), "hosts").select(F.col("host").alias(h), F.col("host_bad").alias(f"{h}_bad"))
-    rows = measured(docs, rules, text, m).filter(~F.col(f"{m}.base_failed"))
+    # One number, never null, that only the host can judge: the planner then has no filter to move down to the scan,
+    # where it would work out all rules again.
+    strikes = F.coalesce(F.when(F.col(f"{m}.base_failed"), 99).otherwise(F.col(f"{m}.n_failed")), F.lit(99))
+    rows = measured(docs, rules, text, m).withColumn(m, strikes)
     return (rows.join(hosts, F.col(host).eqNullSafe(F.col(h)), "left")
-            .filter(F.col(f"{m}.n_failed") <= F.when(F.col(f"{h}_bad"), 0).otherwise(1))
+            .filter(F.col(m) <= F.when(F.col(f"{h}_bad"), 0).otherwise(1))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
