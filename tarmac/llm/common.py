@@ -7,15 +7,10 @@ driver: totals over an ordered table are taken per partition and joined back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarmac.sources.zones import zones_for
 
@@ -64,22 +59,9 @@ def running_total(df: DataFrame, order: list[Column], value: str, label: str) ->
     start. ``value`` must be a bigint column without nulls. Rows that tie keep
     one arbitrary order between them, fixed by the stored table.
     """
-    schema = T.StructType([*df.schema.fields, T.StructField("part_", T.IntegerType(), False),
-                           T.StructField("local_", T.LongType(), False)])
-
-    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, carried = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            sizes = batch.column(value).to_numpy(zero_copy_only=False)
-            ends = carried + np.cumsum(sizes, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(sizes), part, np.int32)), pa.array(ends - sizes)],
-                names=[*batch.schema.names, "part_", "local_"])
-            if len(ends):
-                carried = int(ends[-1])
-
-    placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(add_sums, schema), label)
+    own = Window.partitionBy("part_").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored(df.repartitionByRange(*order).withColumn("part_", F.spark_partition_id())
+                    .withColumn("local_", F.coalesce(F.sum(value).over(own), F.lit(0))), label)
     earlier = Window.orderBy("part_").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy("part_").agg(F.sum(value).alias("sum_"))
               .select("part_", F.coalesce(F.sum("sum_").over(earlier), F.lit(0)).alias("start_")))
