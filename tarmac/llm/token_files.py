@@ -20,6 +20,7 @@ empty store. The folder may be any that pyarrow opens (``file:``, ``hdfs:``,
 from __future__ import annotations
 
 import io
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,9 +37,10 @@ from pyspark.sql import functions as F
 from tarmac.sources.zones import zones_for
 
 _SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Stretches that a byte-level vocabulary encodes by themselves: a word with one space before it, or white space.
-UNITS = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-REMEMBERED = 500_000
+#: Stretches that a byte-level vocabulary encodes by themselves: a word with one space before it, without the stop or
+#: comma after it, or white space.
+UNITS = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,])| ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+REMEMBERED = 300_000
 GAMMA = 2
 
 
@@ -46,6 +48,7 @@ class Encoder:
     """A tokenizer that encodes each distinct unit once."""
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
@@ -262,7 +265,6 @@ def look_up(spark: SparkSession, keys: DataFrame, store: Store) -> DataFrame:
                         payload = np.frombuffer(source.read_at(n * width, begin * width), store.dtype)
                         start[row], size[row] = store.starts[shard] + begin, n
                         crc[row] = zlib.crc32(payload.astype("<u4").tobytes())
-            found = pa.array(size >= 0)
             yield pa.RecordBatch.from_arrays([ids, batch.column(2), *(
                 pa.array(v, mask=size < 0) for v in (start, size, crc))],
                 names=["doc_id", "copy", "start", "n_tokens", "ids_crc32"])

@@ -36,7 +36,7 @@ def letter_table(words: list[str], before: str = "", after: str = "") -> tuple[n
 class WordValues:
     """Rows of ``value(words)``, remembered for up to ``limit`` words."""
 
-    def __init__(self, value: Callable[[list[str]], np.ndarray], limit: int = 400_000):
+    def __init__(self, value: Callable[[list[str]], np.ndarray], limit: int = 300_000):
         self.value, self.limit = value, limit
         self.place: dict[str, int] = {}
         self.rows = np.zeros((0, 0), np.float32)
