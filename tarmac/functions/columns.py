@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, NumericType, StringType
 
 
+# Text that counts as a number; a cast alone would also take "85.00d" and "0x1p3".
+DECIMAL_TEXT = r"^(?i:[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan)$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,7 +27,7 @@ def as_double(c: str | Column, source_type: DataType | None = None) -> Column:
     """Value as a double; text is trimmed and must be a decimal number, else null."""
     c = _col(c)
     if isinstance(source_type, StringType):
-        return F.trim(c).try_cast("double")
+        return F.when(F.trim(c).rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
     if isinstance(source_type, DoubleType):
         return c
     return c.try_cast("double")
@@ -103,9 +107,8 @@ def round_half_up(c: str | Column, places: int) -> Column:
 
 
 def positive_probability(c: str | Column) -> Column:
-    """P(class 1) from a probability vector or array column."""
-    c = _col(c)
-    return c.getItem(1)
+    """P(class 1) from an MLlib probability vector column."""
+    return vector_element(c, 1)
 
 
 def vector_element(c: str | Column, index: int) -> Column:

@@ -15,7 +15,7 @@ buckets at approximate quantiles (``Bucketizer`` binary-searches the edges in
 the JVM). Bucket totals form a tiny table whose prefix sums give each bucket
 an offset; the running sum inside a bucket is a window partitioned by
 ``(group, bucket)``. Offsets plus local sums equal the global running sums
-exactly. Small inputs use a single bucket and skip the quantile pass.
+exactly. Nothing is cached, so every call sees the table as it is.
 """
 
 from __future__ import annotations
@@ -30,10 +30,8 @@ from pyspark.sql import functions as F
 from tarmac import presets
 from tarmac.functions.columns import round_half_up
 
-# Distinct scores handled by one window task before buckets are used.
-ROWS_PER_BUCKET = 2_000_000
-# Largest small table (groups x buckets) joined by broadcast.
-BROADCAST_ROWS = 1_000_000
+# Rank error of the bucket edges, as a share of all distinct scores.
+EDGE_ERROR = 0.001
 
 _EXACT = "decimal(38,0)"
 
@@ -65,51 +63,25 @@ def score_counts(scored: DataFrame, group: Sequence[str], score: str = "score",
                  _weighted(F.col(label) == 0, weight).alias("neg")))
 
 
-def _with_buckets(counts: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, int]:
-    """Add an ordered ``bucket`` column (equal-rank ranges of ``score``);
-    also returns the row count of ``counts``."""
-    n = counts.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        return counts.withColumn("bucket", F.lit(0.0)), n
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = counts.where(~F.isnan("score")).approxQuantile("score", probs, 1.0 / (buckets * 10))
-    splits = sorted(set(e for e in edges if e is not None and not math.isnan(e)))
-    splits = [float("-inf")] + splits + [float("inf")]
+def _with_buckets(counts: DataFrame, buckets: int | None) -> DataFrame:
+    """Add an ordered ``bucket`` column: ranges of ``score`` of about equal row counts,
+    as many as the session has shuffle partitions unless ``buckets`` says otherwise."""
+    n = buckets or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at = [i / n for i in range(1, n)] or [0.5]
+    edges = counts.where(~F.isnan("score")).approxQuantile("score", at, EDGE_ERROR)
+    splits = [float("-inf"), *sorted(set(edges)), float("inf")]
     if len(splits) < 3:
-        return counts.withColumn("bucket", F.lit(0.0)), n
+        return counts.withColumn("bucket", F.lit(0.0))
     return Bucketizer(splits=splits, inputCol="score", outputCol="bucket",
-                      handleInvalid="keep").transform(counts), n
-
-
-def _small_join(big: DataFrame, small: DataFrame, on: list[str], bound: int) -> DataFrame:
-    """Left join with ``small`` broadcast when ``bound``, a proven upper bound
-    of its row count, is within ``BROADCAST_ROWS``; a shuffle join otherwise."""
-    if bound <= BROADCAST_ROWS:
-        return big.join(F.broadcast(small), on, "left")
-    return big.join(small, on, "left")
-
+                      handleInvalid="keep").transform(counts)
 
-def _offsets_bound(offsets: DataFrame, rows: int) -> int:
-    """Upper bound of the offsets table's rows: it has at most one row per input
-    row, so counting is needed only when the input itself is large."""
-    return rows if rows <= BROADCAST_ROWS else offsets.count()
 
-
-def running_counts(counts: DataFrame, group: Sequence[str],
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def running_counts(counts: DataFrame, group: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Per distinct score: tp / fp = positives / negatives scoring at least it,
     P / N = group totals, and the next-lower score's (pos, neg) as
     ``next_pos`` / ``next_neg`` (null at the lowest score)."""
-    return _running_counts(counts, group, rows_per_bucket)[0]
-
-
-def _running_counts(counts: DataFrame, group: Sequence[str],
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
-    """:func:`running_counts` and the number of distinct-score rows."""
     group = list(group)
-    counts = counts.persist()
-    b, n = _with_buckets(counts, rows_per_bucket)
+    b = _with_buckets(counts, buckets)
     totals = (b.groupBy(*group, "bucket")
               .agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"),
                    F.max_by(F.struct("pos", "neg"), "score").alias("b_first")))
@@ -122,7 +94,7 @@ def _running_counts(counts: DataFrame, group: Sequence[str],
         F.sum("b_pos").over(Window.partitionBy(*group)).alias("P"),
         F.sum("b_neg").over(Window.partitionBy(*group)).alias("N"),
         F.lead("b_first").over(gw).alias("next_first"))
-    joined = _small_join(b, offsets, group + ["bucket"], _offsets_bound(offsets, n))
+    joined = b.join(offsets, group + ["bucket"], "left")
     w = Window.partitionBy(*group, "bucket").orderBy(F.desc("score"))
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     nxt = F.lead(F.struct("pos", "neg")).over(w)
@@ -132,7 +104,7 @@ def _running_counts(counts: DataFrame, group: Sequence[str],
         (F.col("off_neg") + F.sum("neg").over(upto)).alias("fp"),
         F.coalesce(nxt, F.col("next_first")).alias("nxt"))
     return out.select(*group, "bucket", "score", "pos", "neg", "P", "N", "tp", "fp",
-                      F.col("nxt.pos").alias("next_pos"), F.col("nxt.neg").alias("next_neg")), n
+                      F.col("nxt.pos").alias("next_pos"), F.col("nxt.neg").alias("next_neg"))
 
 
 def auc_exact(scored: DataFrame, group: Sequence[str], score: str = "score",
@@ -170,7 +142,7 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
     its step out are equal. Groups lacking either label give no rows.
     """
     group = list(group)
-    rc, n = _running_counts(score_counts(scored, group, score, label), group)
+    rc = running_counts(score_counts(scored, group, score, label), group)
     rc = rc.where((F.col("P") > 0) & (F.col("N") > 0))
     if drop_intermediate:
         first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
@@ -180,7 +152,7 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
     pts = rc.select(*group, "bucket", F.col("score").alias("threshold"),
                     (F.col("fp") / F.col("N")).alias("fpr"),
                     (F.col("tp") / F.col("P")).alias("tpr"))
-    ranked = _running_index(pts, group, "threshold", n)
+    ranked = _running_index(pts, group, "threshold")
     start = (rc.select(*group).distinct()
              .select(*group, F.lit(0).alias("rank"), F.lit(float("inf")).alias("threshold"),
                      F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")))
@@ -188,7 +160,7 @@ def roc_curve(scored: DataFrame, group: Sequence[str], score: str = "score",
                                            "threshold", "fpr", "tpr"))
 
 
-def _running_index(df: DataFrame, group: list[str], order: str, rows: int) -> DataFrame:
+def _running_index(df: DataFrame, group: list[str], order: str) -> DataFrame:
     """Add ``idx`` = 1-based position by ``order`` descending within the group.
 
     ``df`` carries the ordered ``bucket`` of :func:`running_counts`; kept rows
@@ -200,8 +172,7 @@ def _running_index(df: DataFrame, group: list[str], order: str, rows: int) -> Da
         Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "bucket",
                             F.coalesce(F.sum("b_n").over(gw), F.lit(0)).alias("off"))
-    # ``rows`` bounds the rows of ``df``, hence of its per-bucket offsets.
-    joined = _small_join(df, offsets, group + ["bucket"], _offsets_bound(offsets, rows))
+    joined = df.join(offsets, group + ["bucket"], "left")
     w = Window.partitionBy(*group, "bucket").orderBy(F.desc(order))
     keep = [c for c in df.columns if c != "bucket"]
     return joined.select(*keep, (F.col("off") + F.row_number().over(w)).alias("idx"))
@@ -256,8 +227,7 @@ def auc_binned(scored: DataFrame, group: Sequence[str], score: str = "score",
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
         F.min("score").alias("low"))
     # Coarsen global buckets to the group's own quantile bins (small table).
-    # q has one row per group, and its rows were just counted on the driver.
-    own = _small_join(per_bucket, q, group, len(edges_rows)).select(
+    own = per_bucket.join(q, group, "left").select(
         *group, "pos", "neg",
         F.coalesce(F.size(F.filter(F.array_distinct(F.col("edges")),
                                    lambda e: e <= F.col("low"))), F.lit(0)).alias("bin"),

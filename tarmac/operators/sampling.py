@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from tarmac import presets
 
+# Spark seeds each partition with seed + partition number, so two draws need seeds
+# further apart than any table has partitions.
+SEED_GAP = 1 << 40
+
 
 def with_draws(df: DataFrame, seed: int = presets.SEED) -> DataFrame:
     """Add ``u_split`` and ``u_sample``, independent uniforms in [0, 1)."""
-    return df.withColumns({"u_split": F.rand(seed), "u_sample": F.rand(seed + 1)})
+    return df.withColumns({"u_split": F.rand(seed), "u_sample": F.rand(seed + SEED_GAP)})
 
 
 def assign_split(df: DataFrame, test_fraction: float = presets.TEST_FRACTION) -> DataFrame:

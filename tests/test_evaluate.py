@@ -104,19 +104,31 @@ def test_best_model_ties_go_to_first_in_order(spark):
                        "f1_score": ("logistic_regression", "Logistic Regression")}
 
 
-def test_bucketed_running_sums_equal_single_window(spark, monkeypatch):
+def test_any_number_of_buckets_gives_the_same_curve(spark):
     rnd = random.Random(7)
     rows = [(round(rnd.random(), 2), rnd.random() < 0.3) for _ in range(3000)]
     rows = [(s, int(l)) for s, l in rows] + [(0.5, 1)] * 400  # a heavily tied score
     s = _scored(spark, rows)
-    single_auc = ev.auc_exact(s, ["model"]).first().auc
-    single_curve = [tuple(r) for r in ev.roc_curve(s, ["model"]).orderBy("rank").collect()]
-    monkeypatch.setattr(ev, "ROWS_PER_BUCKET", 7)
-    assert ev.auc_exact(s, ["model"]).first().auc == pytest.approx(single_auc, abs=1e-15)
-    assert [tuple(r) for r in ev.roc_curve(s, ["model"]).orderBy("rank").collect()] == single_curve
-    monkeypatch.setattr(ev, "BROADCAST_ROWS", 0)  # offsets joined by shuffle instead
-    assert [tuple(r) for r in ev.roc_curve(s, ["model"]).orderBy("rank").collect()] == single_curve
-    assert single_auc == pytest.approx(_brute_auc(rows), abs=1e-12)
+    before, curves = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for buckets in (1, 8, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", buckets)
+            assert ev.auc_exact(s, ["model"]).first().auc == pytest.approx(_brute_auc(rows), abs=1e-12)
+            curves.append([tuple(r) for r in ev.roc_curve(s, ["model"]).orderBy("rank").collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert curves[0] == curves[1] == curves[2]
+
+
+def test_auc_follows_a_replaced_table(spark, tmp_path):
+    path = f"file://{tmp_path}/scores"
+    results = []
+    for flip in (0, 1):
+        rows = [(i / 50, int(i % 50 > 20) ^ flip) for i in range(50)]
+        _scored(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
+        results.append(ev.auc_exact(spark.read.parquet(path), ["model"]).first().auc)
+    assert results == [1.0, 0.0]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_binned_auc_is_close(spark):
