@@ -251,7 +251,7 @@ def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 96, passes: in
     return Model(landmarks, whiten @ w[:-1], float(w[-1]), max(float(a), 1e-3), float(b))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 8000) -> pd.DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int = 600, max_chars: int = 4000) -> pd.DataFrame:
     """Text and label (0 or 1) of up to about ``per_class`` documents of each class, of at most ``max_chars`` characters.
 
     ``labels`` has columns doc_id and toxic. Only the drawn ids meet the texts.
