@@ -45,7 +45,11 @@ GAMMA = 2
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct unit once."""
+    """A tokenizer that remembers the ids of recent units.
+
+    Once ``REMEMBERED`` units are known they become the older half of the
+    memory; those met again move back, and the rest go with the next turn.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
@@ -54,13 +58,16 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         units = [UNITS.findall(t or "") for t in texts]
-        new = list(set().union(*units).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set().union(*units))
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        missing = set().union(*units).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((u, self.older.pop(u)) for u in again)
+        new = list(missing.difference(again))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             for unit, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
