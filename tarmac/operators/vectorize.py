@@ -77,14 +77,14 @@ def hashed_slots(df: DataFrame, key: str = presets.ROW_KEY,
                  slots: int = presets.HASH_SLOTS) -> DataFrame:
     """(key, slot, weight): the non-zero hashed-category slots of each row.
 
-    The slots are exploded and filtered in generated code (no per-element
-    lambda), which keeps this a single narrow pass over the rows.
+    The hasher's vectors are sparse, so their stored entries are all there is to list.
     """
     hasher = FeatureHasher(inputCols=list(hashed), outputCol=HASHED_COL, numFeatures=slots)
     h = hasher.transform(df.select(key, *hashed))
-    return (h.select(key, F.posexplode(vector_to_array(HASHED_COL)).alias("slot", "weight"))
-            .where(F.col("weight") != 0)
-            .select(key, F.col("slot").cast("int"), "weight"))
+    v = F.unwrap_udt(HASHED_COL)
+    return (h.select(key, F.explode(F.arrays_zip(v["indices"].alias("slot"), v["values"].alias("weight"))).alias("e"))
+            .select(key, F.col("e.slot").alias("slot"), F.col("e.weight").alias("weight"))
+            .where(F.col("weight") != 0))
 
 
 def to_labeled(df: DataFrame, target: str = presets.TARGET, key: str | None = presets.ROW_KEY) -> DataFrame:

@@ -59,11 +59,13 @@ def redeliveries(df: DataFrame, key: Sequence[str] = tuple(presets.FLIGHT_KEY),
         F.count_distinct(id_col).alias("versions"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        F.count_distinct(target).alias("n_values"),
+        F.min(target).alias("lowest"),
+        F.max(target).alias("highest"),
         F.max(F.col(target).isNull().cast("int")).alias("has_null"))
     return g.where(F.col("versions") > 1).select(
         *key, F.col("versions").cast("long"), "first_landed_at", "last_landed_at",
-        ((F.col("n_values") + F.col("has_null")) > 1).alias("target_changed"))
+        (F.col("lowest").isNotNull() & ((F.col("lowest") != F.col("highest")) | (F.col("has_null") == 1))).alias(
+            "target_changed"))
 
 
 def merge_latest(current: DataFrame, seen: DataFrame, updates: DataFrame,

@@ -72,25 +72,36 @@ def features_job(spark: SparkSession, enriched: DataFrame, zones: Zones) -> Data
     return spark.read.parquet(path)
 
 
+def balanced(rows: DataFrame, test_fraction: float = presets.TEST_FRACTION) -> tuple[DataFrame, dict]:
+    """``rows`` (stored, with label and draws) with their split and undersampling decision, and {n0, n1, ratio}."""
+    split = sampling.assign_split(rows, test_fraction)
+    counts = sampling.class_counts(split).first()
+    return (sampling.mark_kept(split, float(counts["ratio"])),
+            {"n0": int(counts["n0"]), "n1": int(counts["n1"]), "ratio": float(counts["ratio"])})
+
+
+def split_sizes(split: DataFrame) -> dict:
+    return split.agg(F.count_if(F.col("kept")).alias("train_rows"),
+                     F.count_if(F.col("split") == "test").alias("test_rows")).first().asDict()
+
+
+def stored_test_rows(spark: SparkSession, zones: Zones) -> DataFrame:
+    """The test rows that :func:`split_job` stored in this run."""
+    return (spark.read.parquet(zones.uri("processed", "flights_split")).where(F.col("split") == "test")
+            .select("record_id", "features", "label"))
+
+
 def split_job(spark: SparkSession, features: DataFrame, zones: Zones,
               test_fraction: float = presets.TEST_FRACTION) -> tuple[DataFrame, dict]:
-    """Split 80/20, undersample train negatives; store the split table and the test set.
+    """Split 80/20, undersample train negatives; store the rows once, in a folder for each side.
 
     Returns the stored split table and the counts {n0, n1, ratio, train_rows, test_rows}.
     """
-    split = sampling.assign_split(features, test_fraction)
-    counts = sampling.class_counts(split).first()
-    n0, n1, ratio = int(counts["n0"]), int(counts["n1"]), float(counts["ratio"])
-    marked = sampling.mark_kept(split, ratio)
+    marked, counts = balanced(features, test_fraction)
     path = zones.uri("processed", "flights_split")
-    write_table(marked, path)
-    stored = spark.read.parquet(path)
-    test = stored.where(F.col("split") == "test").select("record_id", "features", "label")
-    write_table(test, zones.uri("processed", "test_set"))
-    sizes = stored.agg(F.count_if(F.col("kept")).alias("train_rows"),
-                       F.count_if(F.col("split") == "test").alias("test_rows")).first()
-    stats = {"n0": n0, "n1": n1, "ratio": ratio,
-             "train_rows": int(sizes["train_rows"]), "test_rows": int(sizes["test_rows"])}
+    write_table(marked, path, ["split"])
+    stored = spark.read.schema(marked.schema).parquet(path)
+    stats = counts | split_sizes(stored)
     write_summary(spark.createDataFrame([stats], "n0 long, n1 long, ratio double, train_rows long, "
                                                  "test_rows long"), zones.uri("output", "split_stats"))
     return stored, stats
@@ -188,9 +199,19 @@ def split_and_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("record_id", "label", "split", "kept")
 
 
+def _split_counts(spark: SparkSession, data_dir: str, zones: Zones) -> dict:
+    """Counts of a split of the clean flights; only labels and draws are stored for it."""
+    labels = sampling.with_draws(flights.enriched_rows(spark, data_dir)).select(
+        F.col(presets.TARGET).cast("double").alias("label"), "u_split", "u_sample")
+    path = zones.uri("processed", "labels")
+    write_table(labels, path)
+    marked, counts = balanced(spark.read.parquet(path))
+    return counts | split_sizes(marked)
+
+
 def sampling_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts of the train split and the undersampling ratio of negatives."""
-    _, stats = _split(spark, data_dir, zones_for(spark, "split"))
+    stats = _split_counts(spark, data_dir, zones_for(spark, "sampling_ratio"))
     return spark.createDataFrame([(stats["n0"], stats["n1"], stats["ratio"])],
                                  "n0 long, n1 long, ratio double")
 
@@ -198,7 +219,7 @@ def sampling_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw size, clean rows, balanced train rows and test rows in one row."""
     raw = flights.raw_flights(spark, data_dir)
-    _, stats = _split(spark, data_dir, zones_for(spark, "split"))
+    stats = _split_counts(spark, data_dir, zones_for(spark, "dataset_summary"))
     # One aggregate gives both sizes: rows before the first rule and after the last.
     steps = flights.cleaning_funnel(spark, data_dir).orderBy("step").collect()
     raw_rows = steps[0]["remaining"] + steps[0]["removed"]
@@ -247,7 +268,7 @@ def evaluate_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = zones_for(spark, "evaluate")
     split, _ = _split(spark, data_dir, zones)
     train_job(spark, split, zones)
-    test = spark.read.parquet(zones.uri("processed", "test_set"))
+    test = stored_test_rows(spark, zones)
     return evaluate_job(spark, zones, test)
 
 
@@ -267,7 +288,7 @@ def end_to_end_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features_job(spark, derive(clean), zones)
     split, _ = split_job(spark, feats, zones)
     train_job(spark, split, zones)
-    test = spark.read.parquet(zones.uri("processed", "test_set"))
+    test = stored_test_rows(spark, zones)
     metrics = evaluate_job(spark, zones, test)
     return metrics.select("model", "auc_roc", "accuracy", "f1_score", "precision", "recall",
                           "tn", "fp", "fn", "tp")
@@ -300,11 +321,20 @@ def score_legacy_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = zones_for(spark, "score_legacy")
     split, _ = _split(spark, data_dir, zones)
     train_job(spark, split, zones)
+    return score_job(spark, derive(clean_legacy_flights(spark, data_dir)), zones)
+
+
+def score_job(spark: SparkSession, enriched: DataFrame, zones: Zones) -> DataFrame:
+    """Scores derived flights with the transform and models stored in an earlier run; nothing is fitted."""
     transform = PipelineModel.load(zones.uri("models", "feature_transform"))
-    legacy = derive(clean_legacy_flights(spark, data_dir))
-    rows = vec.to_labeled(transform.transform(legacy))
     models = {n: mops.load(SPECS[n], zones.uri("models", n), spark) for n in presets.MODEL_ORDER}
-    return scored_test(models, rows)
+    return scored_test(models, vec.to_labeled(transform.transform(enriched)))
+
+
+def evaluate_stored_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the models in a training run's folder on its stored test rows, without fitting again."""
+    zones = Zones(data_dir)
+    return evaluate_job(spark, zones, stored_test_rows(spark, zones))
 
 
 def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

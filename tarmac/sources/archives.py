@@ -21,106 +21,70 @@ from pyspark.sql import functions as F
 
 from tarmac import presets
 
-OUTCOME_SCHEMA = "archive_name string, status string, member_name string, data_lines bigint"
-LINE_SCHEMA = "file_name string, line_no int, line string"
+CONTENT_SCHEMA = ("archive_name string, line_no int, line string, status string, member_name string, "
+                  "data_lines bigint")
 
 
-def read_archive_folder(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """Archives in a landing folder as (archive_name, landed_at, size_bytes, content)."""
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    return raw.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"),
-                      F.col("modificationTime").alias("landed_at"),
-                      F.col("length").alias("size_bytes"), "content")
-
-
-def _make_inspector(mark: str, suffix: str):
-    def inspect(batches):
+def _make_reader(mark: str, suffix: str, batch_rows: int):
+    def rows_of(name, content):
         import io
         import zipfile
 
-        import pandas as pd
-
-        def outcome(name, content):
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(content))
-                members = zf.namelist()
-            except Exception:
-                return (name, "corrupt", None, None)
-            chosen = next((m for m in members if mark in m and m.endswith(suffix)), None)
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(content))
+            chosen = next((m for m in zf.namelist() if mark in m and m.endswith(suffix)), None)
             if chosen is None:
-                return (name, "no_member", None, None)
-            try:
-                count = 0
-                with zf.open(chosen) as fh:
-                    first = True
-                    for raw in fh:
-                        if first:
-                            first = False
-                            continue
-                        text = raw.decode("utf-8", errors="replace").rstrip("\n")
-                        if text.endswith("\r"):
-                            text = text[:-1]
-                        if text != "":
-                            count += 1
-            except Exception:
-                return (name, "corrupt", None, None)
-            return (name, "landed", chosen, count)
+                yield name, None, None, "no_member", None, None
+                return
+            count = 0
+            with zf.open(chosen) as fh:
+                for i, raw in enumerate(fh, start=1):
+                    line = raw.decode("utf-8", errors="replace").rstrip("\n")
+                    count += i > 1 and line not in ("", "\r")
+                    yield name, i, line, None, None, None
+        except Exception:
+            yield name, None, None, "corrupt", None, None
+            return
+        yield name, None, None, "landed", chosen, count
+
+    def read(batches):
+        from itertools import islice
 
+        import pandas as pd
+
+        columns = ["archive_name", "line_no", "line", "status", "member_name", "data_lines"]
         for pdf in batches:
-            rows = [outcome(n, bytes(c)) for n, c in zip(pdf["archive_name"], pdf["content"])]
-            yield pd.DataFrame(rows, columns=["archive_name", "status", "member_name", "data_lines"])
+            for name, content in zip(pdf["archive_name"], pdf["content"]):
+                rows = rows_of(name, b"" if content is None else bytes(content))
+                while part := list(islice(rows, batch_rows)):
+                    yield pd.DataFrame(part, columns=columns).astype({"line_no": "Int32", "data_lines": "Int64"})
 
-    return inspect
+    return read
 
 
-def _make_line_reader(mark: str, suffix: str, batch_rows: int):
-    def read_lines(batches):
-        import io
-        import zipfile
+def archive_contents(archives: DataFrame, mark: str = presets.ARCHIVE_MEMBER_MARK,
+                     suffix: str = presets.ARCHIVE_MEMBER_SUFFIX, batch_rows: int = 10_000) -> DataFrame:
+    """Lines and outcome of each archive, which is opened once.
 
-        import pandas as pd
-
-        def flush(buf):
-            return pd.DataFrame(buf, columns=["file_name", "line_no", "line"])
-
-        for pdf in batches:
-            for name, content in zip(pdf["archive_name"], pdf["content"]):
-                try:
-                    zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
-                    chosen = next((m for m in zf.namelist() if mark in m and m.endswith(suffix)), None)
-                    if chosen is None:
-                        continue
-                    buf = []
-                    with zf.open(chosen) as fh:
-                        for i, raw in enumerate(fh, start=1):
-                            buf.append((name, i, raw.decode("utf-8", errors="replace").rstrip("\n")))
-                            if len(buf) >= batch_rows:
-                                yield flush(buf)
-                                buf = []
-                    if buf:
-                        yield flush(buf)
-                except Exception:
-                    continue
-
-    return read_lines
-
-
-def inspect_archives(archives: DataFrame, mark: str = presets.ARCHIVE_MEMBER_MARK,
-                     suffix: str = presets.ARCHIVE_MEMBER_SUFFIX) -> DataFrame:
-    """(archive_name, status, member_name, data_lines) for each archive row.
-
-    The member is the first one, in archive directory order, whose name
-    contains ``mark`` and ends with ``suffix``. ``data_lines`` counts lines
-    after the header that are not empty once a trailing carriage return is
-    removed. Status is 'landed', 'no_member' or 'corrupt'.
+    The member read is the first one, in archive directory order, whose name
+    contains ``mark`` and ends with ``suffix``. Its physical lines come first
+    (``line_no``, ``line``), then one row with the outcome: ``status``
+    'landed', 'no_member' or 'corrupt', the member's name, and ``data_lines``,
+    the lines after the header that are not empty once a trailing carriage
+    return is removed. An archive found damaged half-way has lines too; take
+    them through :func:`landed_lines`. Store the rows before using them twice.
     """
     return (archives.select("archive_name", "content")
-            .mapInPandas(_make_inspector(mark, suffix), OUTCOME_SCHEMA))
+            .mapInPandas(_make_reader(mark, suffix, batch_rows), CONTENT_SCHEMA))
 
 
-def member_lines(archives: DataFrame, mark: str = presets.ARCHIVE_MEMBER_MARK,
-                 suffix: str = presets.ARCHIVE_MEMBER_SUFFIX, batch_rows: int = 10_000) -> DataFrame:
-    """Physical lines of each readable archive's data member as (file_name, line_no, line),
-    split at line feeds; ``file_name`` is the archive name."""
-    return (archives.select("archive_name", "content")
-            .mapInPandas(_make_line_reader(mark, suffix, batch_rows), LINE_SCHEMA))
+def outcomes(contents: DataFrame) -> DataFrame:
+    """(archive_name, status, member_name, data_lines) for each archive row."""
+    return contents.where(F.col("status").isNotNull()).select("archive_name", "status", "member_name", "data_lines")
+
+
+def landed_lines(contents: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of the archives read to their end; ``file_name`` is the archive name."""
+    landed = outcomes(contents).where(F.col("status") == "landed").select("archive_name")
+    return (contents.where(F.col("line_no").isNotNull()).join(landed, "archive_name", "left_semi")
+            .select(F.col("archive_name").alias("file_name"), "line_no", "line"))

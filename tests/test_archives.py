@@ -2,12 +2,13 @@
 
 import io
 import zipfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tarmac.plans.ingest import land_archives_job, zipped_export_rows
 from tarmac.presets import EXPORT_HEADER
-from tarmac.sources.archives import inspect_archives
+from tarmac.sources.archives import archive_contents, outcomes
 from tarmac.sources.zones import zones_for
 
 ROW = ('2015,1,1,2,5,"2015-01-02","XD","N917VR",6149,"QDY","City, OV","KXT","Town, OV",'
@@ -36,7 +37,7 @@ def _archives(spark):
 
 def test_inspect_outcomes(spark):
     got = {r.archive_name: (r.status, r.member_name, r.data_lines)
-           for r in inspect_archives(_archives(spark)).collect()}
+           for r in outcomes(archive_contents(_archives(spark))).collect()}
     assert got == {"two.zip": ("landed", "a_On_Time_1.csv", 2), "none.zip": ("no_member", None, None),
                    "broken.zip": ("corrupt", None, None), "done.zip": ("landed", "On_Time_x.csv", 2)}
 
@@ -54,15 +55,30 @@ def test_land_skips_landed_and_logs_attempts(spark):
     assert attempts == {"two.zip": (1, "landed"), "none.zip": (1, "failed"), "broken.zip": (2, "failed")}
     text = spark.read.text(zones.uri("raw", "archives")).where(F.col("archive_name") == "two.zip")
     assert text.count() == 4
-    rerun = {r.archive_name: r.status
-             for r in land_archives_job(spark, _archives(spark), log, zones, batch=1).collect()}
-    assert rerun["two.zip"] == "skipped"
+    rerun = {r.archive_name: r.status for r in land_archives_job(spark, _archives(spark), log, zones).collect()}
+    assert rerun == {"two.zip": "skipped", "none.zip": "no_member", "broken.zip": "corrupt", "done.zip": "skipped"}
+    both = spark.read.parquet(zones.uri("landing", "landing_log"))
+    assert {(r.archive_name, r.attempt) for r in both.collect()} == {
+        ("two.zip", 1), ("none.zip", 1), ("none.zip", 2), ("broken.zip", 2), ("broken.zip", 3)}
+
+
+def test_raw_text_keeps_the_order_of_lines(spark):
+    lines = [f"line {i}" for i in range(25_000)]
+    content = _zip([("On_Time_x.csv", "\n".join(lines) + "\n")])
+    archives = spark.createDataFrame([("long.zip", content)], "archive_name string, content binary")
+    log = spark.createDataFrame([], "archive_name string, attempt int, status string, member_name string, "
+                                    "logged_at timestamp")
+    zones = zones_for(spark, "test_order")
+    land_archives_job(spark, archives, log, zones)
+    folder = Path(zones.uri("raw", "archives").removeprefix("file:")) / "archive_name=long.zip"
+    parts = sorted(folder.glob("part-*"))
+    assert "".join(p.read_text() for p in parts) == "\n".join(lines) + "\n"
 
 
 def test_zipped_rows(spark):
     log = spark.createDataFrame([("done.zip", 1, "landed", "On_Time_x.csv", None)],
                                 "archive_name string, attempt int, status string, member_name string, "
                                 "logged_at timestamp")
-    rows = zipped_export_rows(_archives(spark), log).collect()
+    rows = zipped_export_rows(spark, _archives(spark), log, zones_for(spark, "test_zipped")).collect()
     assert [(r.file_name, r.line_no) for r in sorted(rows, key=lambda r: r.line_no)] == [
         ("two.zip", 2), ("two.zip", 4)]

@@ -46,7 +46,7 @@ def test_no_python_in_jvm_jobs(spark, sf001, job):
 
 
 def test_only_archive_reading_runs_python(spark, sf001):
-    plan = _plan(arch.inspect_archives(read_table(spark, sf001, "archives")))
+    plan = _plan(arch.archive_contents(read_table(spark, sf001, "archives")))
     assert _python_nodes(plan) == ["MapInPandas"]
 
 
