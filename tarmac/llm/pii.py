@@ -5,9 +5,10 @@ so each text is cut to such regions first. In a region every run of tokens up
 to ``MAX_TOKENS`` long is a candidate segment; it is scored as a whole (digit
 groups, separators, check digits, neighbours) for every type, and dynamic
 programming picks the best split of the region into typed segments and plain
-tokens. Spans that match an exact pattern with its check are pinned: the
-decoder must keep them, and finds others around them (local phone numbers,
-addresses with a spelled-out at sign).
+tokens. Spans that match an exact pattern with its check are pinned: they are
+always kept, and the decoder finds others of every kind around them. Those are
+local phone numbers, addresses with a spelled-out at sign, and what a pattern
+runs past, such as a card number followed by other digits.
 
 The weights are trained here, by the gradient of the exact log-likelihood, on
 sentences made from entity formats and look-alikes such as dates and prices.
@@ -24,6 +25,7 @@ import math
 import random
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 
 import pandas as pd
@@ -34,7 +36,6 @@ EXACT = ("email", "ip", "card", "phone")
 FOUND = ("local_phone", "spelled_email")
 KINDS = (*EXACT, *FOUND)
 MAX_TOKENS = 16
-PINNED = 1e6
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -56,6 +57,14 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _passes(kind: str, found: str) -> bool:
+    """Whether the numbers in ``found`` are ones that its kind can have."""
+    if kind == "ip":
+        return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in found.split("."))
+    digits = _digits(found)
+    return 12 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
+
+
 def exact_spans(text: str) -> list[tuple[int, int, str]]:
     """Pattern matches that pass their check, as (start, end, kind), sorted by start and kind."""
     spans, end, at = [], 0, text.find("@")
@@ -69,15 +78,8 @@ def exact_spans(text: str) -> list[tuple[int, int, str]]:
             spans.append((at - name, end, "email"))
         seen = at + 1
         at = text.find("@", max(seen, end))
-    for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
-            spans.append((*m.span(), "ip"))
-    for m in _CARD.finditer(text):
-        if 12 <= len(d := _digits(m[0])) <= 19 and luhn(d):
-            spans.append((*m.span(), "card"))
-    for m in _PHONE.finditer(text):
-        if 9 <= len(_digits(m[0])) <= 15:
-            spans.append((*m.span(), "phone"))
+    for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
+        spans += [(*m.span(), kind) for m in pattern.finditer(text) if _passes(kind, m[0])]
     return sorted(spans, key=lambda s: (s[0], EXACT.index(s[2])))
 
 
@@ -111,7 +113,9 @@ def _arcs(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, i
             if any(x.isalpha() for x in s):
                 kinds = ("email",) if "@" in s else ("spelled_email",) if _SEED.search(s) and "at" in s.lower() else ()
             else:
-                kinds = ("ip", "card", "phone", "local_phone") if len(_digits(s)) >= 4 else ()
+                kinds = [kind for kind, likely in (
+                    ("ip", _IP.fullmatch(s)), ("card", True), ("phone", c == "+")) if likely and _passes(kind, s)]
+                kinds += ["local_phone"] * (len(_digits(s)) >= 4)
             if kinds:
                 found = _features(text, a, b)
                 arcs += [(i, j + 1, kind, found) for kind in kinds]
@@ -142,6 +146,22 @@ def _regions(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def _outside(spans: list[tuple[int, int, str]], regions: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of the regions that no span covers; both are sorted by start."""
+    at = 0
+    for start, end in regions:
+        while at < len(spans) and spans[at][0] < end:
+            a, b, _ = spans[at]
+            if a > start:
+                yield start, a
+            start = max(start, b)
+            if b > end:
+                break
+            at += 1
+        if start < end:
+            yield start, end
+
+
 def _made_up_sentences(rng: random.Random, n: int) -> list[tuple[str, list[tuple[int, int, str]]]]:
     """Sentences with labelled entities, and look-alikes without; all numbers and names are invented."""
     number = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
@@ -232,14 +252,12 @@ def find_spans(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple
         return [], []
     exact = exact_spans(text)
     w, spans = weights(), set(exact)
-    for start, end in _regions(text):
+    for start, end in _outside(exact, _regions(text)):
         borders, arcs = _arcs(text, start, end)
         n = len(borders) - 1
         into = defaultdict(list)
         for i, j, kind, found in arcs:
-            pinned = (borders[i], borders[j], kind) in spans
-            if pinned or kind in FOUND:
-                into[j].append((sum(w.get((kind, f), 0.0) for f in found) + PINNED * pinned, i, kind))
+            into[j].append((sum(w.get((kind, f), 0.0) for f in found), i, kind))
         best, back = [0.0] * (n + 1), [("", 0)] * (n + 1)
         for j in range(1, n + 1):
             best[j], *back[j] = max([(best[j - 1], "", j - 1), *((best[i] + s, kind, i) for s, i, kind in into[j])])
@@ -247,9 +265,7 @@ def find_spans(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple
         while j:
             kind, i = back[j]
             if kind:
-                a, b = borders[i], borders[j]
-                if kind in EXACT or not any(x < b and a < y for x, y, _ in exact):
-                    spans.add((a, b, kind))
+                spans.add((borders[i], borders[j], kind))
             j = i
     return exact, sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -259,13 +275,13 @@ def _listed(spans: list[tuple[int, int, str]]) -> str:
 
 
 def personal_data(text: Column) -> Column:
-    """Struct of span counts by exact kind, ``base_sha256`` of the pinned spans, and all ``spans`` as kind:start:end."""
+    """Struct of counts by exact kind and ``base_sha256``, both of the pinned spans, and all ``spans`` as kind:start:end."""
     @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             exact, spans = find_spans(t)
-            rows.append((*(sum(k == kind for _, _, k in spans) for kind in EXACT),
+            rows.append((*(sum(k == kind for _, _, k in exact) for kind in EXACT),
                          hashlib.sha256(_listed(exact).encode()).hexdigest(), _listed(spans)))
         return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 

@@ -44,6 +44,14 @@ def test_model_finds_held_out_entities():
     assert right / (right + wrong) > 0.9 and right / (right + missed) > 0.9
 
 
+def test_card_numbers_beside_other_digits():
+    # Well-known example numbers, no real cards.
+    for text, want in (("Cards 4111111111111111 5500000000000004 on file", "Cards [card] [card] on file"),
+                       ("Paid by 4111 1111 1111 1111 12/27 today", "Paid by [card] 12/27 today"),
+                       ("Order 4111111111111112 5500000000000005 sent", "Order 4111111111111112 5500000000000005 sent")):
+        assert pii.exact_spans(text) == [] and pii.redact(text) == want
+
+
 def test_redaction_on_odd_rows(odd_docs, no_docs):
     rows = {r.doc_id: r for r in pii.redacted_documents(odd_docs).collect()}
     assert rows[6].text == "mail me at [email] or [phone] now" and rows[6].n_chars == len(rows[6].text)
