@@ -21,14 +21,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import WordValues, collected, fixed_width, letter_table, share_of_each_class
+from tarmac.llm.words import WordValues, fixed_width, letter_table, share_of_each_class
 
 FEATURES = 1 << 13
 UNKNOWN = "und"
 AMBIGUOUS = 0.1
+TEXTS = 500
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -83,7 +84,8 @@ class Model:
         if words:
             sums = np.add.reduceat(values.of(words), begins, dtype=float)
             bits = sums[:, :-1] / sums[:, -1:] + self.offset
-            loss = (np.exp(-2 * bits[:, None, :] * self.codes) * self.trust).sum(2) / self.trust.sum()
+            agree, differ = np.exp(-2 * bits) * self.trust, np.exp(2 * bits) * self.trust
+            loss = (agree @ (self.codes.T > 0) + differ @ (self.codes.T < 0)) / self.trust.sum()
             chance = np.exp(-4 * (loss - loss.min(1, keepdims=True)))
             chance /= chance.sum(1, keepdims=True)
             top = np.sort(chance, axis=1)[:, ::-1]
@@ -94,34 +96,65 @@ class Model:
         return found
 
 
-def train(texts: list[str], languages: list[str], ridge: float = 1e-3) -> Model:
-    """Fits one least-squares classifier for each bit."""
-    split = [(words_of_text(t), lang) for t, lang in zip(texts, languages)]
-    split = [(words, lang) for words, lang in split if words]
-    names = sorted({lang for _, lang in split})
+def _shares(texts: list[str]) -> np.ndarray:
+    """Share of each feature among a text's n-grams; a row for each text."""
+    x = np.zeros((len(texts), FEATURES), np.float32)
+    for i, text in enumerate(texts):
+        gram = _grams(words_of_text(text))[1]
+        x[i] = np.bincount(gram, minlength=FEATURES) / len(gram)
+    return x
+
+
+def train(texts: list[str], languages: list[str], ridge: float = 1e-3, at_once: int = 6000) -> Model:
+    """Fits one least-squares classifier for each bit.
+
+    Up to ``at_once`` texts are solved for by a table of texts by texts. More are read in blocks, twice, and solved for
+    by a table of features by features: 1 GB while solving, however many texts there are. Both give the same.
+    """
+    known = [(t, lang) for t, lang in zip(texts, languages) if words_of_text(t)]
+    texts, n = [t for t, _ in known], len(known)
+    names = sorted({lang for _, lang in known})
     codes = codewords(len(names))
     if not names:
         return Model([], codes, np.zeros((FEATURES, 1)), np.zeros(1), np.ones(1))
-    x = np.zeros((len(split), FEATURES), np.float32)
-    for i, (words, _) in enumerate(split):
-        gram = _grams(words)[1]
-        x[i] = np.bincount(gram, minlength=FEATURES) / len(gram)
-    scale = 1 / np.sqrt(x.mean(0) + 1e-5)
-    x *= scale
-    y = codes[[names.index(lang) for _, lang in split]].astype(float)
+    place = {lang: i for i, lang in enumerate(names)}
+    y = codes[[place[lang] for _, lang in known]].astype(float)
     middle = y.mean(0)
-    kernel = (x @ x.T).astype(float)
-    strength = np.linalg.solve(kernel + ridge * np.trace(kernel) / len(x) * np.eye(len(x)), y - middle)
-    weights = x.T @ strength
-    right = (np.sign(x @ weights + middle) == y).mean(0)
+    if n <= at_once:
+        x = _shares(texts)
+        scale = 1 / np.sqrt(x.mean(0) + 1e-5)
+        x *= scale
+        kernel = (x @ x.T).astype(float)
+        weights = x.T @ np.linalg.solve(kernel + ridge * np.trace(kernel) / n * np.eye(n), y - middle)
+        right = (np.sign(x @ weights + middle) == y).mean(0)
+    else:
+        parts = [slice(at, at + 1000) for at in range(0, n, 1000)]
+        total, kernel, goal = np.zeros(FEATURES), np.zeros((FEATURES, FEATURES)), np.zeros((FEATURES, y.shape[1]))
+        for part in parts:
+            x = _shares(texts[part])
+            total += x.sum(0)
+            kernel += x.T @ x
+            goal += x.T @ (y[part] - middle)
+        scale = 1 / np.sqrt(total / n + 1e-5)
+        kernel *= scale
+        kernel *= scale[:, None]
+        kernel.flat[::FEATURES + 1] += ridge * np.trace(kernel) / n
+        weights = np.linalg.solve(kernel, goal * scale[:, None])
+        right = sum((np.sign(_shares(texts[part]) * scale @ weights + middle) == y[part]).sum(0) for part in parts) / n
     return Model(names, codes, weights * scale[:, None], middle, np.maximum(2 * right - 1, 0.05))
 
 
 def labelled_texts(docs: DataFrame, per_language: int = 500, max_chars: int = 8000) -> pd.DataFrame:
-    """Text and lang of about ``per_language`` documents of each language, of at most ``max_chars`` characters."""
-    known = docs.select("doc_id", "text", "lang").filter(
-        F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    return collected(share_of_each_class(known, "lang", "doc_id", per_language), 2000 + 2 * per_language)
+    """Text and lang of about ``per_language`` documents of each language, all of a rarer one.
+
+    A text of more than ``max_chars`` characters is represented by its first ``max_chars``. The sample grows with the
+    number of languages; repeated ids can't take it beyond twice ``per_language`` rows for each.
+    """
+    known = docs.select("doc_id", F.substring("text", 1, max_chars).alias("text"), "lang").filter(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("doc_id", "text"))
+    return (share_of_each_class(known, "lang", "doc_id", per_language).withColumn("place", place)
+            .filter(F.col("place") <= 2 * per_language).drop("place").orderBy("doc_id", "text", "lang").toPandas())
 
 
 def language(spark: SparkSession, text: Column, model: Model) -> Column:
@@ -133,6 +166,8 @@ def language(spark: SparkSession, text: Column, model: Model) -> Column:
     def of(texts: pd.Series) -> pd.DataFrame:
         if not memory:
             memory.append(WordValues(shared.value.word_values))
-        return shared.value.identify(texts.tolist(), memory[0])
+        # Few texts at a time, as their words take many times the room of the texts.
+        return pd.concat([shared.value.identify(texts[at:at + TEXTS].tolist(), memory[0])
+                          for at in range(0, max(len(texts), 1), TEXTS)], ignore_index=True)
 
     return of(text)

@@ -113,6 +113,26 @@ def test_languages_by_codewords(spark, odd_docs):
     assert set(language.train([], []).identify(["abc", None], WordValues(len)).lang_pred) == {"und"}
 
 
+def test_every_language_is_learned_from(spark):
+    """Many languages loaded one after another, the last of them in long texts only."""
+    lang, n = F.format_string("l%02d", F.floor(F.col("id") / 400)), F.when(F.col("id") < 3600, 2).otherwise(4500)
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), n).alias("text"), lang.alias("lang"))
+    sample = language.labelled_texts(docs)
+    assert sample.lang.value_counts().to_dict() == {f"l{i:02}": 400 for i in range(10)}
+    assert sample.text.str.len().max() == 8000
+
+
+def test_languages_fitted_in_blocks():
+    rng = random.Random(8)
+    stems = [["".join(rng.choice("abcdefghijklmnop") for _ in range(3)) for _ in range(6)] for _ in range(12)]
+    rows = [(f"l{i}", _sentence(rng, s)) for i, s in enumerate(stems) for _ in range(20)]
+    texts, names = [t for _, t in rows], [lang for lang, _ in rows]
+    whole, blocks = language.train(texts, names), language.train(texts, names, at_once=0)
+    assert np.allclose(whole.table, blocks.table, atol=1e-2 * np.abs(whole.table).max())
+    for model in (whole, blocks):
+        assert (model.identify(texts, WordValues(model.word_values)).lang_pred == names).mean() > 0.97
+
+
 def test_piece_ids_equal_library_in_any_chunks(spark, odd_docs, no_docs, tokenizers):
     from sentencepiece import SentencePieceProcessor
     model = pieces.read_model(os.path.join(tokenizers, "piece_bpe_32k.model"))
