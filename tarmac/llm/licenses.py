@@ -1,10 +1,12 @@
 """License scans by canonical digest.
 
 A text and each of its lines are brought to a canonical form: lower case, no
-copyright lines, punctuation or extra spaces, one spelling for words that
-licences spell in several ways. The digest of the form is then looked up in
-the digests of known licence texts and notices, so a scan costs one hash join
-however many licences are known.
+punctuation or extra spaces, one spelling for words that licences spell in
+several ways, and no holder's name where a licence has room for one. Whole
+texts also lose their title and copyright lines. The digest of the form is then
+looked up in the digests of known licence texts and notices, so a scan costs
+one hash join however many licences are known. Full texts of common licences
+are in the folder ``license_texts``, named by licence.
 
 Defined results: null and empty texts match nothing; a line that occurs twice
 counts twice; rows that repeat a document id are counted together.
@@ -14,6 +16,11 @@ Everything runs on DataFrame functions.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +33,9 @@ SAME_WORDS = {
     "whilst": "while", "version 2 0": "version 2", "https": "http",
 }
 
+#: Every licence text and notice has one of these; documents without any are not looked up.
+MARKS = ("licen", "permi", "rights", "domain", "released")
+
 #: (licence, text): short notices as authors write them, and full texts of short licences.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -63,29 +73,60 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 ]
 
 
+KNOWN += [(f.stem, f.read_text(encoding="utf-8")) for f in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
+
+#: Places for the names of holders, in canonical texts.
+_HOLDERS = [("neither the name of ", " nor the names of "), ("software is provided by ", " as is "),
+            ("in no event shall ", " be liable ")]
+_TITLE = r"\A\W*(?!.*\bunder\b)(?=.*\blicen[cs]e\b).{0,80}[^.\s][^\S\n]*\n"
+_COPYRIGHT = r"(?m)^\W*(?:copyright|\(c\)|©)\s.*(?:\d{4}|yyyy|year).*$"
+_ADDRESS = r"\b\d+ (?:franklin st|temple pl|mass ave)[^;:]{0,80}?\busa\b"
+
+
 def canonical(text: Column) -> Column:
     """The form of a text in which equal licences are equal."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©)\s.*\d{4}.*$", " ")
-    text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    text = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for word, same in SAME_WORDS.items():
         text = F.replace(text, F.lit(f" {word} "), F.lit(f" {same} "))
+    for before, after in _HOLDERS:
+        text = F.regexp_replace(text, f"{before}.{{1,150}}?{after}", before + after)
     return F.trim(text)
 
 
+def body_of(text: Column) -> Column:
+    """A text in lower case, without a leading title line, copyright lines and the address of the GNU licences' publisher."""
+    text = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
+    return F.regexp_replace(F.regexp_replace(text, _TITLE, " "), _ADDRESS, " ")
+
+
 def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def _variants(text: str) -> set[str]:
+    """A licence text as it is also found: without its appendix, without list numbers, after a reservation of rights."""
+    found = {text, re.sub(r"(END OF TERMS AND CONDITIONS)[\s\S]*", r"\1", text),
+             re.sub(r"\s*END OF TERMS AND CONDITIONS[\s\S]*", "", text)}
+    if 200 < len(text) < 5000:
+        found |= {re.sub(r"(?m)^\s*\d\. ", "", t) for t in found}
+        found |= {f"All rights reserved.\n{t}" for t in found}
+    return found
+
+
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """``license`` and ``digest`` of each known text."""
-    known = spark.createDataFrame(texts, "license string, text string")
-    return known.select("license", digest(F.col("text")).alias("digest")).distinct()
+    for name, text in texts:
+        if not any(mark in text.lower() for mark in MARKS):
+            raise ValueError(f"the text of {name} has none of the words {MARKS}")
+    known = spark.createDataFrame([(name, t) for name, text in texts for t in _variants(text)], "license string, text string")
+    return known.select("license", digest(body_of(F.col("text"))).alias("digest")).distinct()
 
 
 def license_matches(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """A row for each document and licence: whether the whole text is the licence, and how many lines are."""
     body = F.col(text)
-    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), body.alias("unit"))), F.transform(
+    docs = docs.filter(reduce(or_, [F.contains(F.lower(body), F.lit(mark)) for mark in MARKS]))
+    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), body_of(body).alias("unit"))), F.transform(
         F.split(body, "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit"))))
     return (docs.select(F.col(doc_id).alias("doc_id"), F.inline(units)).filter(F.col("unit").rlike(r"\p{L}"))
             .withColumn("digest", digest(F.col("unit"))).join(known, "digest")

@@ -67,6 +67,23 @@ def test_license_forms_and_lines(spark, odd_docs, no_docs):
     assert licenses.license_matches(odd_docs, known).count() == licenses.license_matches(no_docs, known).count() == 0
 
 
+def test_license_files_as_they_are_shipped(spark):
+    text = dict(licenses.KNOWN)
+    bsd = text["BSD-3-Clause"].replace("the University", "Some Body").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+    files = [("MIT", "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + text["MIT"]),
+             ("MIT", "The MIT License (MIT)\n\n" + text["MIT"]),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n\n" + bsd),
+             ("BSD-2-Clause", "Copyright 2020 Some Body. All rights reserved.\n\n" + re.sub(r"(?m)^\d\.", "*", text["BSD-2-Clause"])),
+             ("Apache-2.0", text["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some Body")),
+             ("Apache-2.0", text["Apache-2.0"].split("   APPENDIX")[0]),
+             ("GPL-2.0", text["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                                                 "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"))]
+    files += [(name, t) for name, t in licenses.KNOWN if len(t) > 200]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(files)], "doc_id long, text string")
+    found = licenses.license_matches(docs, licenses.known_licenses(spark)).filter("whole_text").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(files)]
+
+
 def _shingles(text):
     words = WORD.findall(text)
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
