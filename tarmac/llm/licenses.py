@@ -3,7 +3,8 @@
 A text and each of its lines are brought to a canonical form: lower case, no
 punctuation or extra spaces, one spelling for words that licences spell in
 several ways, and no holder's name where a licence has room for one. Whole
-texts also lose their title and copyright lines. The digest of the form is then
+texts also lose their title and copyright lines; of a line that begins with a
+copyright statement, each sentence is looked up by itself. The digest of the form is then
 looked up in the digests of known licence texts and notices, so a scan costs
 one hash join however many licences are known. Full texts of common licences
 are in the folder ``license_texts``, named by licence.
@@ -81,6 +82,8 @@ _HOLDERS = [("neither the name of ", " nor the names of "), ("software is provid
 _TITLE = r"\A\W*(?!.*\bunder\b)(?=.*\blicen[cs]e\b).{0,80}[^.\s][^\S\n]*\n"
 _COPYRIGHT = r"(?m)^\W*(?:copyright|\(c\)|©)\s.*(?:\d{4}|yyyy|year).*$"
 _ADDRESS = r"\b\d+ (?:franklin st|temple pl|mass ave)[^;:]{0,80}?\busa\b"
+#: What splits a line with a copyright statement: ends of sentences, and the words that notices begin with.
+_NOTICES = (r"(?<=[.!;])\s+|\s+(?=all rights reserved\b|this work is\b|(?<!\bthis work is )(?:licensed|released) under\b)")
 
 
 def canonical(text: Column) -> Column:
@@ -124,11 +127,19 @@ def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) ->
 
 def license_matches(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """A row for each document and licence: whether the whole text is the licence, and how many lines are."""
-    body = F.col(text)
+    # Numbered rows, so that a line counts once for a licence and repeated documents count each time.
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    body = F.col("text")
     docs = docs.filter(reduce(or_, [F.contains(F.lower(body), F.lit(mark)) for mark in MARKS]))
-    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), body_of(body).alias("unit"))), F.transform(
-        F.split(body, "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit"))))
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.inline(units)).filter(F.col("unit").rlike(r"\p{L}"))
+
+    def line_units(line: Column, place: Column) -> Column:
+        parts = F.when(line.rlike(r"(?i)^\W*(?:copyright|\(c\)|©)\s"), F.split(F.lower(line), _NOTICES)).otherwise(F.array(line))
+        return F.transform(parts, lambda part: F.struct(place.alias("line"), part.alias("unit")))
+
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), body_of(body).alias("unit")))
+    units = F.concat(whole, F.flatten(F.transform(F.split(body, "\n"), line_units)))
+    return (docs.select("doc_id", "row", F.inline(units)).filter(F.col("unit").rlike(r"\p{L}"))
             .withColumn("digest", digest(F.col("unit"))).join(known, "digest")
-            .groupBy("doc_id", "license").agg(F.max("whole").alias("whole_text"),
-                                              F.count(F.when(~F.col("whole"), 1)).alias("n_lines")))
+            .groupBy("doc_id", "license").agg(
+                F.max(F.col("line").isNull()).alias("whole_text"),
+                F.count_distinct(F.when(F.col("line").isNotNull(), F.struct("row", "line"))).alias("n_lines")))

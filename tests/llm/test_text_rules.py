@@ -84,6 +84,19 @@ def test_license_files_as_they_are_shipped(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(files)]
 
 
+def test_notices_beside_copyright_statements(spark):
+    lines = {1: "Copyright 2020 Acme. All rights reserved.", 2: "(c) 2021 Acme Inc. Licensed under the MIT License.",
+             3: "© 2022 Acme, all rights reserved", 4: "Copyright 2020 Acme", 5: "Copyright (c) 2019 Acme. All rights reserved. "
+             "This work is licensed under the GNU General Public License, version 2.",
+             6: "Copyright 2020 Acme. Licensed under the MIT License. Released under the MIT License."}
+    docs = spark.createDataFrame([(i, f"Some prose.\n{t}\nMore.") for i, t in [*lines.items(), (1, lines[1])]],
+                                 "doc_id long, text string")
+    found = licenses.license_matches(docs, licenses.known_licenses(spark)).collect()
+    assert {(r.doc_id, r.license, r.whole_text, r.n_lines) for r in found} == {
+        (1, "all-rights-reserved", False, 2), (2, "MIT", False, 1), (3, "all-rights-reserved", False, 1),
+        (5, "all-rights-reserved", False, 1), (5, "GPL-2.0", False, 1), (6, "MIT", False, 1)}
+
+
 def _shingles(text):
     words = WORD.findall(text)
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
