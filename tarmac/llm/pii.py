@@ -36,6 +36,8 @@ EXACT = ("email", "ip", "card", "phone")
 FOUND = ("local_phone", "spelled_email")
 KINDS = (*EXACT, *FOUND)
 MAX_TOKENS = 16
+#: Characters of the longest valid e-mail address.
+LONGEST = 254
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -132,17 +134,21 @@ def _regions(text: str) -> list[tuple[int, int]]:
             regions[-1][3] |= not m[0].isdigit()
         else:
             regions.append([m.start(), m.end(), int(m[0].isdigit()), not m[0].isdigit()])
-    out, done = [], 0
-    for a, b, digits, sign in regions:
+    out: list[tuple[int, int]] = []
+    for first, last, digits, sign in regions:
         if digits < 4 and not sign:
             continue
         reach = 48 if sign else 2
-        a, b = max(a - reach, done), min(b + reach, len(text))
-        while a > done and reach > 2 and text[a - 1].isalnum() and a > b - 400:
-            a -= 1
-        if a < b:
-            out.append((a, b))
-            done = b
+        a, b = max(first - reach, 0), min(last + reach, len(text))
+        if sign:
+            while a > max(first - LONGEST, 0) and not text[a - 1].isspace():
+                a -= 1
+            while b < min(last + LONGEST, len(text)) and not text[b].isspace():
+                b += 1
+        # Regions that meet are one, as an entity may lie across their border.
+        while out and a <= out[-1][1]:
+            a, b = min(a, out[-1][0]), max(b, out.pop()[1])
+        out.append((a, b))
     return out
 
 

@@ -52,6 +52,16 @@ def test_card_numbers_beside_other_digits():
         assert pii.exact_spans(text) == [] and pii.redact(text) == want
 
 
+def test_entities_across_the_reach_of_an_at_sign():
+    # Made-up names and numbers.
+    for gap in range(60):
+        filler = ("or if it is urgent and you have no time to write then call ")[:gap].rstrip()
+        assert pii.redact(f"Write to jane@example.com {filler} (212) 555-0147 today.") == (
+            f"Write to [email] {filler} [local_phone] today.")
+        assert pii.redact(f"Write to jane@example.com {filler} marlo.tine (at) example.org today.") == (
+            f"Write to [email] {filler} [spelled_email] today.")
+
+
 def test_redaction_on_odd_rows(odd_docs, no_docs):
     rows = {r.doc_id: r for r in pii.redacted_documents(odd_docs).collect()}
     assert rows[6].text == "mail me at [email] or [phone] now" and rows[6].n_chars == len(rows[6].text)
