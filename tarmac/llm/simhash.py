@@ -136,23 +136,34 @@ def close_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return grouped.join(merged, "c", "left").select(F.col("f").alias("node"), F.coalesce("merged", "c").alias("root"))
 
 
-def near_duplicates(docs: DataFrame, max_bits: int = 4, shingle: int = 4,
-                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` (smallest id of the group) of every row."""
-    prints = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("f")), "prints")
+def _grouped(docs: DataFrame, max_bits: int, shingle: int, doc_id: str, text: str, *more: Column) -> DataFrame:
+    """``doc_id``, fingerprint ``f``, ``root`` of its group, the group's smallest id, and ``more``, for every row."""
+    prints = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("f"), *more), "prints")
     unique = prints.groupBy("f").agg(F.min("doc_id").alias("first_id"))
     groups = stored(unique.join(close_groups(unique.select("f"), max_bits).withColumnRenamed("node", "f"), "f", "left")
                     .withColumn("root", F.coalesce("root", "f")), "groups")
     smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(groups.join(smallest, "root").select("f", "component_id"), "f")
-            .select("doc_id", F.col("f").alias("fingerprint"), "component_id"))
+    return prints.join(groups.join(smallest, "root").select("f", "root", "component_id"), "f")
+
+
+def near_duplicates(docs: DataFrame, max_bits: int = 4, shingle: int = 4,
+                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` (smallest id of the group) of every row."""
+    return _grouped(docs, max_bits, shingle, doc_id, text).select("doc_id", F.col("f").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, max_bits: int = 4, shingle: int = 4,
                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their group, one for each id; rows without an id stay as they are."""
-    found = near_duplicates(docs, max_bits, shingle, doc_id, text)
-    mark = free_name(docs, "kept_id")
-    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias(mark)).distinct()
-    named = docs.join(kept, F.col(doc_id) == F.col(mark), "left_semi").dropDuplicates([doc_id])
+    """One row of ``docs`` for each group, with the group's smallest id; rows without an id stay as they are.
+
+    An id that occurs with different texts stays with each text that stands for its group.
+    """
+    body = F.xxhash64(F.col(text))
+    found = _grouped(docs, max_bits, shingle, doc_id, text, body.alias("body"))
+    own, mark = free_name(docs, "kept_id"), free_name(docs, "kept_body")
+    kept = (found.filter("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("body").alias(mark))
+            .select(F.col("doc_id").alias(own), mark).distinct())
+    named = (docs.withColumn(mark, body).join(kept.withColumnRenamed(mark, mark + "_"), (F.col(doc_id) == F.col(own))
+                                              & (F.col(mark) == F.col(mark + "_")), "left_semi")
+             .dropDuplicates([doc_id, mark]).drop(mark))
     return named.unionByName(docs.filter(F.col(doc_id).isNull()))

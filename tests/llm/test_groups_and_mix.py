@@ -72,6 +72,13 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert simhash.keep_one_of_each_group(no_docs).count() == 0
 
 
+def test_repeated_id_keeps_each_text_of_its_own(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(80)) for w in ("red", "green", "blue"))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (3, a), (4, b), (5, "x"), (5, "y")], "doc_id long, text string")
+    kept = sorted(map(tuple, simhash.keep_one_of_each_group(docs).collect()))
+    assert kept == [(1, a), (2, b), (3, c), (5, "x"), (5, "y")]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["big"] * 8 + ["a", "b", None]), rng.randint(0, 60)) for i in range(4000)]
