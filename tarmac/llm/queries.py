@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, licenses, mixing, pieces, pii, quality, simhash, token_files, toxicity
+from tarmac.llm import (language, licenses, mixing, neighbours, phrases, pieces, pii, quality, ranked, simhash, token_files,
+                        toxicity)
 from tarmac.sources.tables import read_table
 
 
@@ -88,3 +89,18 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = pieces.encode(spark, docs, model)
     return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids",
                           pieces.decode(spark, F.col("ids"), model).eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked.ranked(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    return phrases.collocations(spark, read_table(spark, data_dir, "documents"))
