@@ -26,18 +26,23 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from tarmac.llm.common import free_name, stored
 
 SPACE = "▁"
 REMEMBERED = 200_000
 MERGED_WHOLE = 64
+#: Texts encoded before their ids are handed over.
+AT_ONCE = 500
 NEVER = float("inf")
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 State = tuple[int, int]
@@ -213,23 +218,32 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text",
-           into: str = "ids", chunk_chars: int = 50_000) -> DataFrame:
-    """``docs`` with ``into``: the piece ids of ``text`` as array<int>.
+def encode(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text", into: str = "ids",
+           lossless: str | None = None, chunk_chars: int = 50_000) -> DataFrame:
+    """``docs`` with ``into``: the piece ids of ``text`` as array<int>, and with ``lossless`` whether they decode to it.
 
-    ``model`` is the content of a SentencePiece merge model (a few megabytes at
-    most), sent to the executors once.
+    Columns of ``docs`` with these names are replaced. ``model`` is the content of a SentencePiece merge model (a few
+    megabytes at most), sent to the executors once.
     """
     shared = spark.sparkContext.broadcast(model)
     margin = _vocabulary(model).longest
     if chunk_chars <= 2 * margin:
         raise ValueError("chunks must be longer than two pieces")
+    docs = docs.select(*[c for c in docs.columns if c.lower() not in {into.lower(), (lossless or into).lower()}])
+    added = [StructField(into, ArrayType(IntegerType()))] + [StructField(lossless, BooleanType())] * bool(lossless)
+    place = docs.columns.index(text)
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _vocabulary(shared.value)
-        return pd.Series([None if t is None else v.words_to_ids(SPACE + t.replace(" ", SPACE) if t else "")
-                          for t in texts], dtype=object)
+        for batch in batches:
+            for at in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(at, AT_ONCE)
+                texts = part.column(place).to_pylist()
+                ids = [None if t is None else v.words_to_ids(SPACE + t.replace(" ", SPACE) if t else "") for t in texts]
+                columns = [*part.columns, pa.array(ids, pa.list_(pa.int32()))]
+                if lossless:
+                    columns.append(pa.array([t is None or v.decode(i.tolist()) == t for t, i in zip(texts, ids)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *[f.name for f in added]])
 
     pair = "array<struct<a:bigint,b:bigint,c:bigint,d:bigint>>"
 
@@ -255,7 +269,8 @@ def encode(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text
                           zip(slices, offsets, steps["a"], steps["b"], steps["c"], steps["d"])], dtype=object)
 
     giant = F.coalesce(F.length(text) >= chunk_chars, F.lit(False))
-    short = docs.filter(~giant).withColumn(into, whole(F.col(text)))
+    schema = StructType([*docs.schema.fields, *added])
+    short = docs.filter(~giant).mapInArrow(whole, schema)
     row = free_name(docs, "giant_row")
     giants = stored(docs.filter(giant).withColumn(row, F.monotonically_increasing_id()), "giants")
     marked = F.concat(F.lit(SPACE), F.replace(F.col(text), F.lit(" "), F.lit(SPACE)))
@@ -273,7 +288,10 @@ def encode(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text
              .select("row", F.posexplode(joined(F.col("ms.m"))).alias("k", "step")))
     ids = (chunks.join(paths, ["row", "k"]).select("row", "k", listed("slice", "from", "step").alias("part"))
            .groupBy("row").agg(F.flatten(F.sort_array(F.collect_list(F.struct("k", "part")))["part"]).alias(into)))
-    return short.unionByName(giants.join(ids.withColumnRenamed("row", row), row).drop(row))
+    joined_back = giants.join(ids.withColumnRenamed("row", row), row).drop(row)
+    if lossless:
+        joined_back = joined_back.withColumn(lossless, decode(spark, F.col(into), model) == F.col(text))
+    return short.unionByName(joined_back)
 
 
 def decode(spark: SparkSession, ids: Column, model: bytes) -> Column:

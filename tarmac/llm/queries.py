@@ -86,9 +86,8 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text."""
     model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = pieces.encode(spark, docs, model)
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids",
-                          pieces.decode(spark, F.col("ids"), model).eqNullSafe(F.col("text")).alias("lossless"))
+    encoded = pieces.encode(spark, docs, model, lossless="lossless")
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "lossless")
 
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
