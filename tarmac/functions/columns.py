@@ -39,7 +39,7 @@ def as_int(c: str | Column, source_type: DataType | None = None) -> Column:
     if isinstance(source_type, IntegerType):
         return c
     if isinstance(source_type, StringType):
-        c = F.trim(c).try_cast("double")
+        c = as_double(c, source_type)
     elif source_type is not None and not isinstance(source_type, NumericType):
         c = c.try_cast("double")
     # NaN and infinities have no integer value.

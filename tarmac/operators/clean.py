@@ -160,6 +160,16 @@ def clean(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC, carry: Sequence[str] =
     return projected.where(complete)
 
 
+def schedules(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> DataFrame:
+    """The distinct flights of ``df`` as known before departure: key and feature columns, by the rules of :func:`clean`.
+
+    Flags, delays and the target play no part, so flights that were cancelled later are there too.
+    """
+    df = resolve_aliases(df, spec.aliases)
+    known = [c for c in (spec.key, *spec.features) if c in df.columns]
+    return clean(df.select(*known).distinct().withColumn(spec.target, F.lit(0)), spec).drop(spec.target)
+
+
 def cleaning_funnel(df: DataFrame, spec: CleanSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows left and removed after each rule, charged to the first rule that drops them.
 

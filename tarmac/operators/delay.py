@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac import presets
@@ -26,6 +26,31 @@ def delay_share(df: DataFrame, by: Sequence[str], target: str = presets.TARGET)
                          pct("delayed", "flights").alias("delayed_pct"))
 
 
+def ranked_shares(df: DataFrame, within: str, member: str, least: int = 10) -> DataFrame:
+    """Late share of each ``member`` of ``within``, with its ``rank`` from the latest on.
+
+    Members with fewer than ``least`` flights have no rank. Equal shares go by
+    member, in code-point order.
+    """
+    enough = F.col("flights") >= least
+    order = Window.partitionBy(within, enough).orderBy(F.desc("delayed_pct"), member)
+    return delay_share(df, [within, member]).drop("on_time").withColumn(
+        "rank", F.when(enough, F.row_number().over(order)))
+
+
+def shares_by_spelling(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Late share per value of ``column`` without outer spaces and in upper case, called ``name``.
+
+    ``spellings`` counts the values as given, and ``split_flights`` the rows
+    that would fall into other groups without this. Null is a group of its own.
+    """
+    given = delay_share(df.withColumn("given", F.col(column)), ["given"])
+    groups = given.groupBy(F.upper(F.trim("given")).alias(name)).agg(
+        F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"), F.count("given").alias("spellings"),
+        (F.sum("flights") - F.max("flights")).alias("split_flights"))
+    return groups.select(name, "flights", "delayed", pct("delayed", "flights").alias("delayed_pct"), "spellings", "split_flights")
+
+
 def completion_rates(df: DataFrame, by: Sequence[str], flags: Sequence[str] = ("Cancelled", "Diverted")) -> DataFrame:
     """(by..., rows, cancelled, diverted, unknown, cancelled_pct, diverted_pct) over raw rows.
 
@@ -56,7 +81,6 @@ def cancellation_causes(df: DataFrame, by: Sequence[str], code: str = "Cancellat
                         flag: str = "Cancelled") -> DataFrame:
     """(by..., code, cancelled, pct_of_cancelled): cancelled rows per cause code
     (null is a group), with the code's share of the group's cancellations."""
-    from pyspark.sql import Window
     counts = (df.where(F.col(flag) == 1).groupBy(*by, code)
               .agg(F.count(F.lit(1)).alias("cancelled")))
     total = F.sum("cancelled").over(Window.partitionBy(*by))

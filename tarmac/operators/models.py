@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.ml import classification as cls
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,19 @@ def score(model, df: DataFrame, keep: tuple[str, ...] = ("record_id", "label"))
                       F.col("prediction"))
 
 
+def score_all(models: dict, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """(model, keep..., score, prediction) for every model, from one pass over ``df`` with its ``features``."""
+    rows = []
+    for i, (name, model) in enumerate(models.items()):
+        own = model.copy()
+        for setter, column in (("setRawPredictionCol", "raw"), ("setProbabilityCol", "p"), ("setPredictionCol", "cut")):
+            getattr(own, setter)(f"{column}_{i}_")
+        df = own.transform(df)
+        score = vector_to_array(f"p_{i}_").getItem(1)
+        rows.append(F.struct(F.lit(name).alias("model"), score.alias("score"), (score > 0.5).cast("double").alias("prediction")))
+    return df.select(*keep, F.inline(F.array(*rows))).select("model", *keep, "score", "prediction")
+
+
 def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -10,7 +10,10 @@ it. Repeated input rows draw separately, as the split is per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import random
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac import presets
@@ -43,3 +46,51 @@ def mark_kept(df: DataFrame, ratio: float, label: str = "label") -> DataFrame:
     ``ratio``; other labels are dropped from training; null for test rows."""
     keep = F.when(F.col(label) == 1, True).when(F.col(label) == 0, F.col("u_sample") < ratio).otherwise(False)
     return df.withColumn("kept", F.when(F.col("split") == "train", keep))
+
+
+def balance_classes(df: DataFrame, label: str) -> DataFrame:
+    """Train rows undersampled until each class is about as large as the smallest one present.
+
+    ``df`` has ``split`` and ``u_sample``; one count per class reaches the driver.
+    """
+    train = df.where(F.col("split") == "train")
+    sizes = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
+    keep = F.lit(False)
+    for value, n in sizes.items():
+        keep = keep | ((F.col(label) == value) & (F.col("u_sample") < min(sizes.values()) / n))
+    return train.where(keep)
+
+
+def numbered(df: DataFrame, path: str, seed: int = presets.SEED) -> DataFrame:
+    """``df`` stored at ``path`` in random order, with ``place`` from 0 to the number of rows less one.
+
+    Rows are numbered within their partition; the sizes of the partitions (one
+    small row each) give each its start.
+    """
+    drawn = df.withColumn("draw", F.rand(seed)).repartitionByRange("draw").sortWithinPartitions("draw")
+    part = F.spark_partition_id()
+    # The id counts rows from 0 in its low 33 bits.
+    drawn.drop("draw").select("*", part.alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("at")) \
+        .write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return stored.join(F.broadcast(starts), "part").withColumn("place", F.col("start") + F.col("at")).drop("part", "start", "at")
+
+
+def permuted(df: DataFrame, columns: Sequence[str], name: str = "column_name", seed: int = presets.SEED) -> DataFrame:
+    """For each of ``columns`` all rows of ``df``, with the values of that column dealt anew among them.
+
+    ``df`` comes from :func:`numbered`. As its order is random, taking each
+    value from a fixed number of places further on, around the end, is a random
+    permutation; no task sees a whole column. ``name`` says which column moved.
+    """
+    n = max(df.count(), 1)
+    draw = random.Random(seed)
+    shift = F.array(*[F.struct(F.lit(c).alias(name), F.lit(draw.randrange(1, n) if n > 1 else 0).cast("long").alias("by"))
+                      for c in columns])
+    given = (df.select("place", F.struct(*columns).alias("given"), F.inline(shift))
+             .select(((F.col("place") + F.col("by")) % n).alias("place"), name, "given"))
+    own = [F.when(F.col(name) == c, F.col(f"given.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+           for c in df.columns]
+    return df.join(given, "place").select(name, *own)

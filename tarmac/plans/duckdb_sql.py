@@ -369,3 +369,59 @@ SCORE_CALIBRATION = """WITH s AS (
 SELECT model, bin, bin / 10 AS bin_low, (bin + 1) / 10 AS bin_high, CAST(COUNT(*) AS BIGINT) AS rows,
        AVG(score) AS mean_score, AVG(label) AS positive_rate
 FROM s GROUP BY model, bin"""
+
+CARRIER_ROUTE_DELAY_RANKING = f"""WITH {_clean_cte()},
+{_ENRICHED_CTE},
+shares AS (
+  SELECT Route, Reporting_Airline, COUNT(*) AS flights, COUNT_IF(ArrDel15 = 1) AS delayed
+  FROM enriched GROUP BY ALL
+)
+SELECT Route, Reporting_Airline, CAST(flights AS BIGINT) AS flights, CAST(delayed AS BIGINT) AS delayed,
+       100.0::DOUBLE * delayed / flights AS delayed_pct,
+       CASE WHEN flights >= 10 THEN CAST(ROW_NUMBER() OVER (
+         PARTITION BY Route, flights >= 10 ORDER BY 100.0::DOUBLE * delayed / flights DESC, Reporting_Airline) AS INTEGER) END AS rank
+FROM shares"""
+
+DELAY_SHARE_BY_TAIL_NUMBER = f"""WITH {_clean_cte(", Tail_Number AS given")},
+spelled AS (
+  SELECT given, UPPER(TRIM(given, ' ')) AS tail, COUNT(*) AS n, COUNT_IF(ArrDel15 = 1) AS late FROM clean GROUP BY ALL
+)
+SELECT tail AS tail_number, CAST(SUM(n) AS BIGINT) AS flights, CAST(SUM(late) AS BIGINT) AS delayed,
+       100.0::DOUBLE * SUM(late) / SUM(n) AS delayed_pct, COUNT(given) AS spellings,
+       CAST(SUM(n) - MAX(n) AS BIGINT) AS split_flights
+FROM spelled GROUP BY tail"""
+
+
+def _history(name: str, keys: list[str]) -> str:
+    same = " AND ".join(f"h.{k} = c.{k}" for k in keys)
+    return f"""{name} AS (
+  SELECT c.FlightDate, {", ".join(f"c.{k}" for k in keys)}, COUNT(h.record_id) AS flights,
+         100.0::DOUBLE * COUNT_IF(h.ArrDel15 = 1) / NULLIF(COUNT(h.record_id), 0) AS pct
+  FROM (SELECT DISTINCT FlightDate, {", ".join(keys)} FROM clean) c
+  LEFT JOIN clean h ON {same} AND h.FlightDate BETWEEN c.FlightDate - 28 AND c.FlightDate - 1 GROUP BY ALL
+)"""
+
+
+DELAY_HISTORY_FEATURES = f"""WITH {_clean_cte(", FlightDate")},
+{_history("carrier", ["Reporting_Airline"])}, {_history("origin", ["Origin"])}, {_history("route", ["Origin", "Dest"])}
+SELECT c.record_id, c.FlightDate, a.flights AS carrier_flights, a.pct AS carrier_delayed_pct,
+       o.flights AS origin_flights, o.pct AS origin_delayed_pct, r.flights AS route_flights, r.pct AS route_delayed_pct
+FROM clean c JOIN carrier a USING (FlightDate, Reporting_Airline) JOIN origin o USING (FlightDate, Origin)
+JOIN route r USING (FlightDate, Origin, Dest)"""
+
+RUN_REPORT = f"""WITH {_clean_cte()},
+sizes AS (SELECT COUNT(*) AS n, COUNT_IF(ArrDel15 = 1) AS late FROM clean),
+metrics AS ({MODEL_METRICS}),
+long AS (UNPIVOT (SELECT model, auc_roc, accuracy, f1_score, precision, recall FROM metrics)
+         ON auc_roc, accuracy, f1_score, precision, recall INTO NAME item VALUE value),
+flagged AS (SELECT *, value >= MAX(value) OVER (PARTITION BY item) - 1e-6 AS best,
+            ROW_NUMBER() OVER (PARTITION BY item ORDER BY value DESC,
+              list_position({presets.MODEL_ORDER}, model)) AS place FROM long)
+SELECT 'dataset' AS section, 'raw_rows' AS item, '' AS model, CAST(COUNT(*) AS DOUBLE) AS value, NULL::BOOLEAN AS is_best FROM flight_legs
+UNION ALL SELECT 'dataset', 'raw_cols', '', COUNT(*), NULL FROM (DESCRIBE flight_legs)
+UNION ALL SELECT 'dataset', 'clean_rows', '', n, NULL FROM sizes
+UNION ALL SELECT 'classes', 'delayed_pct', '', COALESCE(100.0::DOUBLE * late / NULLIF(n, 0), 0), NULL FROM sizes
+UNION ALL SELECT 'classes', 'on_time_pct', '', COALESCE(100.0::DOUBLE * (n - late) / NULLIF(n, 0), 0), NULL FROM sizes
+UNION ALL SELECT 'training', UNNEST(['train_rows', 'test_rows']), '', NULL, NULL
+UNION ALL SELECT 'models', item, model, value, best FROM flagged
+UNION ALL SELECT 'winners', item, model, value, NULL FROM flagged WHERE place = 1 AND item IN ('auc_roc', 'f1_score')"""

@@ -20,6 +20,8 @@ from tarmac.operators.delay import (
     completion_rates,
     delay_minutes_by_cause,
     delay_share,
+    ranked_shares,
+    shares_by_spelling,
 )
 from tarmac.operators.derive import derive
 from tarmac.sources.tables import read_table, write_summary, write_table
@@ -87,8 +89,8 @@ def profile_job(spark: SparkSession, raw: DataFrame, zones: Zones,
         write_table(raw, raw_path)
         raw = spark.read.parquet(raw_path)
     # Delivered file names: one per file, so the set stays small.
-    files = (F.array_sort(F.collect_set("source_file")) if "source_file" in raw.columns
-             else F.array().cast("array<string>")).alias("csv_files")
+    name = next((c for c in ("source_file", "file_name") if c in raw.columns), None)
+    files = (F.array_sort(F.collect_set(name)) if name else F.array().cast("array<string>")).alias("csv_files")
     summary = profile_ops.ingest_summary(raw, presets.PROFILE_COLUMNS, extra=[files])
     types = F.create_map(*[x for f in raw.schema.fields
                            for x in (F.lit(f.name), F.lit(profile_ops.short_type(f.dataType)))])
@@ -191,6 +193,17 @@ def delay_share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_share(enriched_rows(spark, data_dir), ["Origin"])
 
 
+def carrier_route_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers of every route, ranked by their late-arrival share."""
+    return ranked_shares(enriched_rows(spark, data_dir), "Route", "Reporting_Airline")
+
+
+def delay_share_by_tail_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-arrival share per aircraft, and how far unclean tail numbers would split it."""
+    rows = clean_ops.clean(raw_flights(spark, data_dir), carry=["Tail_Number"])
+    return shares_by_spelling(rows, "Tail_Number", "tail_number")
+
+
 def cancel_divert_rates_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled and diverted shares of all raw rows per carrier (null is a group)."""
     return completion_rates(raw_flights(spark, data_dir), ["Reporting_Airline"])

@@ -88,6 +88,13 @@ FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airlin
 VERSION_COLUMNS = ["record_id", "source_file", "landed_at",
                    "ArrDelay", "ArrDel15", "Cancelled", "Diverted"]
 
+# Delay history: name of the group -> its key columns, over so many days before the flight.
+HISTORY_GROUPS = {"carrier": ["Reporting_Airline"], "origin": ["Origin"], "route": ["Origin", "Dest"]}
+HISTORY_DAYS = 28
+
+# Arrival delays from so many minutes on belong to the next severity class.
+SEVERITY_MINUTES = [15, 60, 120]
+
 # Minutes of arrival delay by cause, reported on delayed arrivals.
 DELAY_CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
 
@@ -135,3 +142,18 @@ MODEL_SPECS = [
               {"maxIter": 3, "maxDepth": 4, "stepSize": 0.1, "lossType": "logistic",
                "maxBins": 32, "featureSubsetStrategy": "all", "seed": SEED}, TREE_TUNING),
 ]
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """One choice of parameters in a search; the rest are those of the model's spec."""
+
+    model: str
+    params: dict
+
+
+CANDIDATES = [
+    Candidate("logistic_regression", {"regParam": 0.01}), Candidate("logistic_regression", {"regParam": 0.1}),
+    Candidate("random_forest", {"maxDepth": 10}), Candidate("random_forest", {"maxDepth": 5}),
+    Candidate("gbt", {"maxDepth": 4}), Candidate("gbt", {"maxDepth": 6}),
+]

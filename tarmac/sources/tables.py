@@ -38,12 +38,9 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def read_summary(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_summary(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Load a JSON summary; a missing path gives an empty frame, not an error."""
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(path)
 
