@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac import presets
 from tarmac.operators import versions as vops
 from tarmac.sources.tables import read_table, write_table
 from tarmac.sources.zones import zones_for
 
+BY, VERSION = "FlightDate", "merge"
+_KEY = ("FlightDate date, Reporting_Airline string, Flight_Number_Reporting_Airline int, Origin string, Dest string, "
+        "CRSDepTime int, record_id long")
+_SCHEMAS = {"seen": f"{_KEY}, {VERSION} int",
+            "current": f"{_KEY}, source_file string, landed_at timestamp, ArrDelay double, ArrDel15 double, "
+                       f"Cancelled double, Diverted double, versions long, {VERSION} int"}
 CURRENT_COLUMNS = list(presets.FLIGHT_KEY) + list(presets.VERSION_COLUMNS) + ["versions"]
 
 
@@ -24,51 +31,67 @@ def flight_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_job(spark: SparkSession, deliveries: DataFrame, table: str,
                version: int | None = None) -> DataFrame:
-    """Merge deliveries into the current-flights table stored at ``table``.
+    """Merge deliveries into the current-flights table stored at ``table``; returns the table.
 
     The table keeps two parts: ``current`` (latest version per flight, with
-    its version count) and ``seen`` (flight key and load id pairs). Each merge
-    writes a new numbered version of both and reads back the result. Given a
-    ``version`` (a stream's batch id), the merge starts from the last version
-    below it and rewrites that version, so replaying a batch changes nothing.
+    its version count) and ``seen`` (flight key and load id pairs), both by
+    flight date. A merge reads and writes only the dates that ``deliveries``
+    touch, as a new numbered version of these; every other date stays as it
+    is. Given a ``version`` (a stream's batch id), the merge starts from the
+    versions below it and rewrites that one, so replaying a batch changes
+    nothing.
     """
-    versions_root = f"{table.rstrip('/')}/v"
-    last = _last_version(spark, versions_root, below=version)
-    if last is None:
+    done = _committed(spark, table, below=version)
+    number = version if version is not None else max(done, default=-1) + 1
+    # At most one value for each day of the calendar.
+    dates = [r[0] for r in deliveries.select(BY).distinct().collect()]
+    touched = F.col(BY).isin([d for d in dates if d is not None])
+    if None in dates:
+        touched = F.coalesce(touched, F.lit(True))
+    if done:
+        current, seen = (_stored(spark, table, part, done).where(touched) for part in ("current", "seen"))
+        merged, new_seen = vops.merge_latest(current, seen, deliveries)
+    else:
         # Nothing stored yet: the merge reduces to one aggregate per flight.
         merged = vops.latest_versions(deliveries)
         new_seen = deliveries.select(*presets.FLIGHT_KEY, presets.ROW_KEY).dropDuplicates(
             [*presets.FLIGHT_KEY, presets.ROW_KEY])
-    else:
-        current = spark.read.parquet(f"{versions_root}={last}/current")
-        seen = spark.read.parquet(f"{versions_root}={last}/seen")
-        merged, new_seen = vops.merge_latest(current, seen, deliveries)
-    nxt = version if version is not None else (0 if last is None else last + 1)
-    write_table(new_seen, f"{versions_root}={nxt}/seen")
-    write_table(merged, f"{versions_root}={nxt}/current")
-    return spark.read.parquet(f"{versions_root}={nxt}/current")
+    # ``current`` comes last: its success marker commits the merge.
+    for part, rows in (("seen", new_seen), ("current", merged)):
+        write_table(rows.hint("rebalance", BY), f"{table.rstrip('/')}/{part}/{VERSION}={number}", [BY])
+    return _stored(spark, table, "current", [*done, number])
 
 
-def _last_version(spark: SparkSession, versions_root: str, below: int | None = None) -> int | None:
+def _committed(spark: SparkSession, table: str, below: int | None = None) -> list[int]:
+    """Numbers of the finished merges, those below ``below`` if given."""
     jvm = spark._jvm
-    base = jvm.org.apache.hadoop.fs.Path(versions_root.rsplit("/", 1)[0])
+    base = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/current")
     fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(base):
-        return None
+        return []
     found = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith("v="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "current/_SUCCESS")
-            if fs.exists(done) and (below is None or int(name[2:]) < below):
-                found.append(int(name[2:]))
-    return max(found) if found else None
+        if name.startswith(f"{VERSION}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.partition("=")[2]))
+    return sorted(v for v in found if below is None or v < below)
+
+
+def _stored(spark: SparkSession, table: str, part: str, versions: list[int]) -> DataFrame:
+    """The rows of ``part``, for each flight date from the newest of ``versions`` that has it."""
+    base = f"{table.rstrip('/')}/{part}"
+    rows = (spark.read.schema(_SCHEMAS[part]).option("basePath", base)
+            .parquet(*[f"{base}/{VERSION}={v}" for v in versions]))
+    if len(versions) == 1:
+        return rows.drop(VERSION)
+    newest = rows.groupBy(F.col(BY).alias("day")).agg(F.max(VERSION).alias("newest"))
+    return rows.join(newest, F.col(BY).eqNullSafe(F.col("day")) & (F.col(VERSION) == F.col("newest")),
+                     "left_semi").drop(VERSION)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The latest committed version of a current-flights table."""
-    last = _last_version(spark, f"{table.rstrip('/')}/v")
-    return spark.read.parquet(f"{table.rstrip('/')}/v={last}/current")
+    """The current-flights table after its last finished merge."""
+    return _stored(spark, table, "current", _committed(spark, table)).select(*CURRENT_COLUMNS)
 
 
 def latest_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:

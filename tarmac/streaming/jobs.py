@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import presets
 from tarmac.operators.clean import clean
 from tarmac.plans.ingest import land_archives_job
+from tarmac.plans.upcoming import score_schedules
 from tarmac.sources.zones import Zones
 
 
@@ -133,6 +134,24 @@ def read_current_flights(spark: SparkSession, table: str) -> DataFrame:
     return read_changelog(spark, table, list(presets.FLIGHT_KEY))
 
 
+def score_flights(source: DataFrame, run: Zones, table: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Score flights as their records land, with the transform and models stored in ``run``.
+
+    Each batch adds its scores to ``table`` (read with :func:`read_scores`);
+    nothing is fitted, and only columns known before departure are used.
+    """
+    write = _changelog(table)
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write(score_schedules(source.sparkSession, batch, run), batch_id))
+    return _trigger(writer, available_now).start()
+
+
+def read_scores(spark: SparkSession, table: str) -> DataFrame:
+    """One score per model and flight record, however often the record landed."""
+    return read_changelog(spark, table, ["model", presets.ROW_KEY])
+
+
 def land_archive_stream(source: DataFrame, landing_log: DataFrame, zones: Zones, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Land archives as they arrive (``binaryFile`` stream), one batch at a time,

@@ -46,8 +46,8 @@ def test_text_numbers(spark):
                   "string")
     assert got[:4] == [1.0, 85.0, None, None] and got[4] != got[4] and got[5] == 0.0
     from pyspark.sql.types import StringType
-    assert _values(spark, ["1.00", "0.00", "x", None], lambda c: fc.as_int(c, StringType()), "string") == [
-        1, 0, None, None]
+    assert _values(spark, ["1.00", "0.00", "x", None, "1.00d", "0x1p3", "NaN", "1f"],
+                   lambda c: fc.as_int(c, StringType()), "string") == [1, 0, None, None, None, None, None, None]
 
 
 def test_derive_adds_seven_columns(spark):

@@ -6,6 +6,7 @@ micro-batch boundaries, across a stop and a restart.
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,18 @@ def test_daily_counts_stream(spark, landing):
     want = jobs.daily_delay_counts(legs)
     assert _sorted(got) == _sorted(want)
     assert os.path.isdir(f"{root}/ck/state") and os.path.isdir(f"{root}/counts/changes")
+
+
+def test_running_stream_is_stopped_and_resumed(spark, landing):
+    legs, files, root, land = landing
+    land(files, 0)
+    start = lambda: jobs.append_bronze(
+        spark.readStream.schema(legs.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/d*/*.parquet"),
+        f"{root}/bronze", f"{root}/ck")
+    query = start()
+    while not query.recentProgress:
+        time.sleep(0.02)
+    query.stop()
+    assert 0 < spark.read.parquet(f"{root}/bronze").count() < legs.count()
+    start().awaitTermination()
+    assert sorted(map(repr, spark.read.parquet(f"{root}/bronze").select(*legs.columns).collect())) == sorted(map(repr, legs.collect()))

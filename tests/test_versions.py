@@ -3,6 +3,8 @@
 import datetime as dt
 
 from tarmac.operators import versions as v
+from tarmac.plans.versions import CURRENT_COLUMNS, read_current, upsert_job
+from tarmac.sources.tables import read_table
 
 SCHEMA = ("FlightDate date, Reporting_Airline string, Flight_Number_Reporting_Airline int, Origin string, "
           "Dest string, CRSDepTime int, record_id long, source_file string, landed_at timestamp, "
@@ -50,3 +52,43 @@ def test_merge_is_order_independent_and_replay_safe(spark):
             cur, seen = spark.createDataFrame(cur.collect(), cur.schema), spark.createDataFrame(
                 seen.collect(), seen.schema)
         assert sorted(tuple(r) for r in cur.collect()) == want
+
+
+def _files(folder):
+    return {str(p) for p in folder.rglob("*.parquet")}
+
+
+def test_stored_table_after_deliveries_in_any_order(spark, sf0001, tmp_path):
+    legs = read_table(spark, sf0001, "flight_legs").where("DayofMonth <= 2")
+    want = sorted(map(str, v.latest_versions(legs).select(*CURRENT_COLUMNS).collect()))
+    first = legs.where("pmod(hash(source_file, record_id), 3) = 0")
+    second = legs.where("pmod(hash(source_file, record_id), 3) > 0")
+    for name, order in (("ab", [first, second]), ("ba", [second, first]), ("again", [first, second, second, first])):
+        for part in order:
+            upsert_job(spark, part, f"file://{tmp_path}/{name}")
+        assert sorted(map(str, read_current(spark, f"file://{tmp_path}/{name}").collect())) == want
+
+
+def test_merge_writes_only_the_dates_it_touches(spark, tmp_path):
+    other = [(dt.date(2015, 1, 9), *r[1:]) for r in _rows()]
+    upsert_job(spark, spark.createDataFrame(_rows() + other, SCHEMA), f"file://{tmp_path}/t")
+    before = _files(tmp_path)
+    later = (D, "AA", 1, "JFK", "LAX", 900, 9, "c2", dt.datetime(2015, 4, 1), 3.0, 0.0, 0.0, 0.0)
+    table = upsert_job(spark, spark.createDataFrame([later], SCHEMA), f"file://{tmp_path}/t")
+    added = _files(tmp_path) - before
+    assert added and all("FlightDate=2015-01-05" in p for p in added) and before < _files(tmp_path)
+    rows = {(r.FlightDate.day, r.Reporting_Airline): (r.record_id, r.versions) for r in table.collect()}
+    assert rows == {(5, "AA"): (9, 3), (5, "aa"): (2, 1), (5, "BB"): (4, 2), (9, "AA"): (7, 2), (9, "aa"): (2, 1), (9, "BB"): (4, 2)}
+
+
+def test_replayed_batch_and_unfinished_merge(spark, tmp_path):
+    table = f"file://{tmp_path}/t"
+    rows = _rows()
+    upsert_job(spark, spark.createDataFrame(rows[:2], SCHEMA), table, version=0)
+    for _ in range(2):
+        upsert_job(spark, spark.createDataFrame(rows[2:], SCHEMA), table, version=1)
+    want = sorted(map(tuple, v.latest_versions(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert sorted(map(tuple, read_current(spark, table).collect())) == want
+    # A merge that was stopped has no success marker and does not count.
+    (tmp_path / "t/current/merge=2/FlightDate=2015-01-05").mkdir(parents=True)
+    assert sorted(map(tuple, read_current(spark, table).collect())) == want
