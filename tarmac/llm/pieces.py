@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -39,15 +39,34 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField,
 from tarmac.llm.common import free_name, stored
 
 SPACE = "▁"
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 MERGED_WHOLE = 64
 #: Texts encoded before their ids are handed over.
 AT_ONCE = 500
 NEVER = float("inf")
-_WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+_WORD = f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"
 State = tuple[int, int]
 
 
+class Remembered(dict):
+    """Values of ``value`` by word; those of short words that were met lately are kept."""
+
+    def __init__(self, value: Callable[[str], bytes]):
+        super().__init__()
+        self.value, self.earlier = value, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.earlier.get(word)
+        if found is None:
+            found = self.value(word)
+        if len(word) <= MERGED_WHOLE:
+            if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class Vocabulary:
     """Pieces of a SentencePiece merge model, with the search for the stable split."""
 
@@ -66,10 +85,15 @@ class Vocabulary:
         if source.encode("a  b", out_type=str) != source.encode(" a  b".removeprefix(" "), out_type=str) \
                 or source.decode(source.encode(" a  b ")) != " a  b ":
             raise ValueError("this model changes white space before encoding")
-        self.bytes = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
-        self.bytes |= {i: bytes([b]) for b, i in self.byte_ids.items()} | {self.unknown: " ⁇ ".encode()}
+        known = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
+        known |= {i: bytes([b]) for b, i in self.byte_ids.items()} | {self.unknown: " ⁇ ".encode()}
+        self.bytes = [known.get(i, b"") for i in size]
+        # Signs that no piece joins to the letters before them: words end there, so fewer different ones are left.
+        joined = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalnum()}
+        ends = re.escape("".join(c for c in ".,;:!?" if c not in joined))
+        self.word = re.compile((f"{SPACE}*[^\\W_]++(?=[{ends}])|" if ends else "") + _WORD)
         self.stable_pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered(self._packed_ids)
 
     def merged(self, text: str) -> list[str]:
         """The split of a short text by merging its best pair, leftmost first, until none is left."""
@@ -129,23 +153,17 @@ class Vocabulary:
                 ids.append(self.unknown)
         return ids
 
+    def _packed_ids(self, word: str) -> bytes:
+        # Merging is the quickest way to the path of a short word.
+        pieces = self.merged(word) if len(word) <= MERGED_WHOLE else self.path(word, 0, "", len(word))
+        return array("i", self.to_ids(pieces)).tobytes()
+
     def words_to_ids(self, text: str) -> np.ndarray:
-        """Ids of a text that begins and ends at word borders; merging a short word is the quickest way to its path."""
-        known, parts = self.words, []
-        for word in _WORD.findall(text):
-            found = known.get(word)
-            if found is None:
-                short = len(word) <= MERGED_WHOLE
-                found = array("i", self.to_ids(self.merged(word) if short else self.path(word, 0, "", len(word)))).tobytes()
-                if short:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = found
-            parts.append(found)
-        return np.frombuffer(b"".join(parts), np.int32)
+        """Ids of a text that begins and ends at word borders."""
+        return np.frombuffer(b"".join(map(self.words.__getitem__, self.word.findall(text))), np.int32)
 
     def decode(self, ids) -> str:
-        text = b"".join([self.bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
     # A chunk is text[start:stop]; the text around it is there to see the pieces over its ends.
