@@ -10,7 +10,9 @@ builds its tree, and every block of queries visits every shard. A tree halves
 its vectors by their distance from a vantage point; a query skips a half that
 the triangle inequality puts beyond its worst result so far. In spaces of many
 dimensions that bound is weak, so it is multiplied by ``factor``: 1 makes the
-search exact, larger values skip more and may miss neighbours.
+search exact, larger values skip more and may miss neighbours. Unless it is
+given, the factor is fitted on one shard and up to ``FITTED_ON`` queries: the
+largest one that finds the wanted share of their true neighbours there.
 
 Defined results: vectors that are null, empty, zero, or hold null or
 non-finite components take no part; vectors are compared with those of equal
@@ -34,6 +36,8 @@ from tarmac.llm.common import stored
 SHARD = 8192
 BLOCK = 8192
 LEAF = 256
+FITTED_ON = 200
+FACTORS = (8.0, 6.0, 4.0, 3.0, 2.0, 1.5)
 #: Keeps rounding errors from pruning what lies exactly on a bound.
 SLACK = 1e-9
 
@@ -151,14 +155,34 @@ def shards(rows: DataFrame, k: int, shard: int = SHARD, leaf: int = LEAF) -> Dat
     return stored(dealt.groupBy("dims", "shard").applyInPandas(one, "dims int, shard int, tree binary"), "trees")
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, factor: float = 3.0, vec_id: str = "vec_id",
-            vector: str = "embedding", shard: int = SHARD, block: int = BLOCK, leaf: int = LEAF) -> DataFrame:
+def fitted_factor(index: DataFrame, queries: DataFrame, k: int, recall: float) -> float:
+    """The largest of ``FACTORS`` that finds ``recall`` of the neighbours within the largest shard, else 1."""
+    shard = index.orderBy(F.length("tree").desc(), "dims", "shard").first()
+    if shard is None:
+        return 1.0
+    sample = queries.filter(F.col("dims") == shard["dims"]).orderBy(F.xxhash64("id"), "id").limit(FITTED_ON).toPandas()
+    if sample.empty:
+        return 1.0
+    tree, points = pickle.loads(shard["tree"])[0], np.stack(sample["v"])
+    true, _ = search(tree, points, k, 1.0)
+    for factor in FACTORS:
+        found, _ = search(tree, points, k, factor)
+        if (found >= true[:, -1:] - SLACK).mean() >= recall:
+            return factor
+    return 1.0
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, factor: float | None = None, recall: float = 0.98,
+            vec_id: str = "vec_id", vector: str = "embedding", shard: int = SHARD, block: int = BLOCK,
+            leaf: int = LEAF) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest other vectors of each query.
 
-    ``is_query`` picks the queries from ``vectors``.
+    ``is_query`` picks the queries from ``vectors``. ``recall`` counts only where ``factor`` is not given.
     """
     index = shards(_usable(vectors, vec_id, vector), k + 1, shard, leaf)
     queries = stored(_usable(vectors.filter(is_query), vec_id, vector).distinct(), "queries")
+    if factor is None:
+        factor = fitted_factor(index, queries, k, recall)
     blocks = max(1, -(-queries.count() // block))
     visits = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).join(
         index.groupBy("dims").agg(F.collect_set("shard").alias("shards")), "dims").withColumn("shard", F.explode("shards"))

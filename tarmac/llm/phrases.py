@@ -133,10 +133,12 @@ def _is_set(table: np.ndarray, h: np.ndarray) -> np.ndarray:
 def _longest_phrases(numbers: np.ndarray, words: np.ndarray, pairs: np.ndarray, longest: int) -> np.ndarray:
     """For each word, how many words the longest phrase of frequent pairs from there has; 0 for rare words."""
     sizes = words.astype(np.int64)
-    run = link = np.append(pairs & words[:-1] & words[1:], False)
+    # Nothing follows the last word.
+    link = np.append(pairs & words[:-1] & words[1:], np.zeros(longest, bool))
+    run = link[:len(words)]
     for j in range(1, longest):
         sizes += run
-        run = run & np.append(link[j:], np.zeros(j, bool))
+        run = run & link[j:j + len(words)]
     return sizes
 
 
@@ -195,7 +197,11 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
     its lowest-scoring cut counts, the first of equal ones. Equal scores go by
     ``a``, then by phrase.
     """
-    counts = stored(phrase_counts(spark, docs, least, longest, text, lang), "phrases")
+    return scored(stored(phrase_counts(spark, docs, least, longest, text, lang), "phrases"), top)
+
+
+def scored(counts: DataFrame, top: int) -> DataFrame:
+    """The result of :func:`collocations` from phrase counts as :func:`phrase_counts` returns them."""
     phrases = counts.filter("size > 1").withColumnRenamed("n", "a")
     inner = F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))
     longer = phrases.select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("within"))
@@ -207,8 +213,8 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
            .join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"])
            .join(counts.filter("size = 0").select("lang", "n"), "lang"))
     score = F.expr("(1000 * cast(a AS decimal(17,0)) * cast(n AS decimal(17,0))) div (cast(l AS decimal(18,0)) * cast(r AS decimal(18,0)))")
-    scored = (cut.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
+    lowest = (cut.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
               .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "n", "cut.*"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    return (lowest.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
