@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 EXACT = ("email", "ip", "card", "phone")
 FOUND = ("local_phone", "spelled_email")
 KINDS = (*EXACT, *FOUND)
-MAX_TOKENS = 16
+#: Tokens of the longest entity: an address of dotted names and hosts, spelled out with spaces and brackets.
+MAX_TOKENS = 60
 #: Characters of the longest valid e-mail address.
 LONGEST = 254
 
@@ -47,7 +48,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
 _AT = r"[(\[{] ?at ?[)\]}]"
 _SEED = re.compile(rf"[0-9@]|{_AT}", re.I)
-_SPELLED = re.compile(rf"[\w.+-]+ ?{_AT} ?[\w-]+(?: ?(?:\.|[(\[{{] ?dot ?[)\]}}]) ?[\w-]+)+", re.I)
+_DOT = r"[(\[{] ?dot ?[)\]}]"
+_SPELLED = re.compile(rf"[\w.+-]+(?: ?{_DOT} ?[\w+-]+)* ?{_AT} ?[\w-]+(?: ?(?:\.|{_DOT}) ?[\w-]+)+", re.I)
+
+_ENDS_IN_DOT = re.compile(_DOT + " ?$", re.I)
+_GOES_ON = re.compile(rf"(?: ?{_DOT} ?|[._+-])\w", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -92,11 +97,14 @@ def _features(text: str, start: int, end: int) -> list[str]:
     groups = [len(g) for g in re.findall(r"[0-9]+", s)]
     inner = "".join(sorted(set(re.sub(r"[\w]", "", s))))
     left, right = text[start - 1:start], text[end:end + 1]
+    # An address goes on before or after these.
+    before = left in (".", "_", "-", "+") or bool(_ENDS_IN_DOT.search(text[max(start - 8, 0):start]))
+    after = bool(_GOES_ON.match(text, end))
     return ["bias", f"digits {min(len(digits), 20)}", f"groups {'-'.join(map(str, groups[:5]))}", f"signs {inner}",
             f"first {'0' if s[0].isdigit() else s[0] if not s[0].isalpha() else 'a'}",
             f"cut {left.isalnum() or left in ('+', '.', '@', '-', '#', '/')} {right.isalnum() or right in ('@', '/', '%')}",
             f"luhn {12 <= len(digits) <= 19 and luhn(digits)}", f"ip {bool(_IP.fullmatch(s))}",
-            f"address {bool(_HOST.search(s))} {bool(_SPELLED.fullmatch(s))}"]
+            f"address {bool(_HOST.search(s))} {bool(_SPELLED.fullmatch(s))}", f"joined {before} {after}"]
 
 
 def _arcs(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int, str, list[str]]]]:
@@ -183,21 +191,24 @@ def _made_up_sentences(rng: random.Random, n: int) -> list[tuple[str, list[tuple
         a, b, c = number(3), number(3), number(4)
         return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"({a}) {b} {c}", f"{a}.{b}.{c}"])
 
-    at, dot = lambda: rng.choice([" (at) ", "(at)", " [at] ", "[at]"]), lambda: rng.choice([".", " (dot) ", " [dot] "])
+    at, dot = lambda: rng.choice([" (at) ", "(at)", " [at] ", "[at]"]), lambda: rng.choice([".", " (dot) ", " [dot] ", "(dot)"])
+    name = lambda: rng.choice([".", "_", "-", "+", " (dot) "]).join(word() for _ in range(rng.randint(1, 3))) + rng.choice(["", "", number(2)])
+    host = lambda: "".join(word() + dot() for _ in range(rng.randint(1, 3)))
     entities = {
         "email": lambda: f"{word()}.{word()}@{word()}.{rng.choice(['com', 'org', 'net'])}",
         "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
         "card": lambda: card(True),
         "phone": lambda: f"+{rng.randint(1, 99)} {rng.choice([local_phone(), number(9)])}",
         "local_phone": local_phone,
-        "spelled_email": lambda: f"{word()}{at()}{word()}{dot()}{rng.choice(['com', 'org', 'net'])}"}
+        "spelled_email": lambda: f"{name()}{at()}{host()}{rng.choice(['com', 'org', 'net'])}"}
     others = [lambda: f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}",
               lambda: f"{rng.randint(1, 28)}.{rng.randint(1, 12)}.{rng.randint(1900, 2030)}",
               lambda: f"{rng.randint(1, 999)},{number(3)}.{number(2)}", lambda: card(False),
               lambda: number(rng.randint(4, 15)), lambda: f"{number(1)}.{number(1)}.{number(2)}",
               lambda: f"{rng.randint(256, 999)}.{number(3)}.{number(2)}.{number(3)}", lambda: f"{number(4)}-{number(4)}",
               lambda: " ".join(number(rng.randint(1, 4)) for _ in range(rng.randint(2, 6))),
-              lambda: "".join(rng.choice("0123456789abcdef") for _ in range(32)), lambda: f"{word()} @ {number(4)}"]
+              lambda: "".join(rng.choice("0123456789abcdef") for _ in range(32)), lambda: f"{word()} @ {number(4)}",
+              lambda: f"{word()}{at()}{word()} {word()}"]
     made = []
     for _ in range(n):
         text, spans = " ".join(word() for _ in range(3)), []
@@ -220,7 +231,7 @@ def _log_sum(values: list[float]) -> float:
 
 
 @cache
-def weights(sentences: int = 500, passes: int = 6, rate: float = 0.3, seed: int = 1) -> dict[tuple[str, str], float]:
+def weights(sentences: int = 900, passes: int = 6, rate: float = 0.3, seed: int = 1) -> dict[tuple[str, str], float]:
     """Trained weight of each (kind, feature)."""
     w: dict[tuple[str, str], float] = defaultdict(float)
     rng = random.Random(seed)
