@@ -37,9 +37,9 @@ from pyspark.sql import functions as F
 from tarmac.sources.zones import zones_for
 
 _SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Stretches that a byte-level vocabulary encodes by themselves: a word with one space before it, without the stop or
-#: comma after it, or white space.
-UNITS = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,])| ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+#: Stretches that a byte-level vocabulary encodes by themselves: a word with one space before it, without the signs after
+#: it, or white space.
+UNITS = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?()%$#&*])| ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 REMEMBERED = 300_000
 GAMMA = 2
 
@@ -55,13 +55,16 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # Tokens that are looked for in the text before anything else, such as an end mark.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        units = [UNITS.findall(t or "") for t in texts]
+        """The ids of each text, as the tokenizer gives them for the whole text without special tokens around it."""
+        marked = {i: t for i, t in enumerate(texts) if t and any(a in t for a in self.added)}
+        units = [UNITS.findall(t or "") if i not in marked else [] for i, t in enumerate(texts)]
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         missing = set().union(*units).difference(self.known)
@@ -73,7 +76,9 @@ class Encoder:
             for unit, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[unit] = np.array(found.ids, self.dtype).tobytes()
         known = self.known
-        return (b"".join([known[u] for u in own]) for own in units)
+        whole = {i: np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.dtype).tobytes()
+                 for i, t in marked.items()}
+        return (whole[i] if i in whole else b"".join(map(known.__getitem__, own)) for i, own in enumerate(units))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
