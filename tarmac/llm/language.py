@@ -55,7 +55,11 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words_of_text(text: str | None) -> list[str]:
-    return fixed_width(_LETTERS.findall((text or "").lower()))
+    words = _LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, words)):
+        # Fractions, powers and circled numbers are word characters, but no letters.
+        words = [letters for w in words if (letters := "".join(filter(str.isalpha, w)))]
+    return fixed_width(words)
 
 
 @dataclass
