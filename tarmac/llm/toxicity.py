@@ -217,18 +217,11 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 96, passes: int = 4, cost: float = 10.0) -> Model:
-    """Fits the machine to labelled texts."""
-    toxic = np.asarray(toxic, bool)
-    if not len(texts) or toxic.all() or not toxic.any():
-        return Model(None, np.zeros(0), 0.0)
-    docs = [sorted(set(sentences(t)[0])) for t in texts]
-    landmarks = Landmarks(_choose(docs, toxic, n_landmarks))
+def _fit(landmarks: Landmarks, texts: list[str], toxic: np.ndarray, passes: int, cost: float) -> tuple[Model, np.ndarray]:
+    """The machine on these landmarks, and the score of each text's worst sentence."""
     values, root = np.linalg.eigh(landmarks.kernels(landmarks.words).astype(float))
     whiten = root / np.sqrt(np.maximum(values, 1e-3)) @ root.T
-    disguised = [_disguise(t, i) for i, t in enumerate(texts) if toxic[i]]
-    x, owner = _sums([*texts, *disguised], WordValues(landmarks.kernels))
-    toxic = np.r_[toxic, np.ones(len(disguised), bool)]
+    x, owner = _sums(texts, WordValues(landmarks.kernels))
     x = x @ whiten
     y = np.where(toxic[owner], 1.0, -1.0)
     used = np.ones(len(x), bool)
@@ -239,16 +232,42 @@ def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 96, passes: in
         worst = np.full(len(toxic), -np.inf)
         np.maximum.at(worst, owner, f)
         used = (y < 0) | (f >= worst[owner] - 1e-12)
+    return Model(landmarks, whiten @ w[:-1], float(w[-1])), np.where(np.isfinite(worst), worst, w[-1])
+
+
+def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 96, rounds: int = 3, passes: int = 4, cost: float = 10.0) -> Model:
+    """Fits the machine to labelled texts.
+
+    After the first round, further landmarks come from the toxic texts that it
+    still misses, such as those in a language with few texts.
+    """
+    toxic = np.asarray(toxic, bool)
+    if not len(texts) or toxic.all() or not toxic.any():
+        return Model(None, np.zeros(0), 0.0)
+    docs = [sorted(set(sentences(t)[0])) for t in texts]
+    disguised = [_disguise(t, i) for i, t in enumerate(texts) if toxic[i]]
+    both, labels = [*texts, *disguised], np.r_[toxic, np.ones(len(disguised), bool)]
+    asked, words = np.ones(len(texts), bool), []
+    for turn in range(rounds):
+        chosen = _choose([d for d, a in zip(docs, asked) if a], toxic[asked], n_landmarks if not turn else n_landmarks // 3)
+        words = list(dict.fromkeys(words + chosen))
+        model, f = _fit(Landmarks(words), both, labels, passes, cost)
+        f = f[:len(texts)]
+        # Clean texts reach this high only now and then.
+        missed = toxic & (f < np.quantile(f[~toxic], 0.98))
+        if missed.sum() < 3:
+            break
+        asked = missed | ~toxic
     # Logistic curve through the documents' own scores.
-    f, target = np.where(np.isfinite(worst), worst, w[-1])[:len(texts)], toxic[:len(texts)].astype(float)
-    a, b = 1.0, 0.0
+    target, a, b = toxic.astype(float), 1.0, 0.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a * f + b, -30, 30)))
         v = p * (1 - p) + 1e-6
         h = np.array([[np.sum(v * f * f) + 1, np.sum(v * f)], [np.sum(v * f), np.sum(v) + 1e-3]])
         step = np.linalg.solve(h, [np.sum((target - p) * f) - a, np.sum(target - p)])
         a, b = a + step[0], b + step[1]
-    return Model(landmarks, whiten @ w[:-1], float(w[-1]), max(float(a), 1e-3), float(b))
+    model.slope, model.shift = max(float(a), 1e-3), float(b)
+    return model
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int = 600, max_chars: int = 4000) -> pd.DataFrame:
