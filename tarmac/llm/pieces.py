@@ -248,7 +248,7 @@ def encode(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text
     if chunk_chars <= 2 * margin:
         raise ValueError("chunks must be longer than two pieces")
     docs = docs.select(*[c for c in docs.columns if c.lower() not in {into.lower(), (lossless or into).lower()}])
-    added = [StructField(into, ArrayType(IntegerType()))] + [StructField(lossless, BooleanType())] * bool(lossless)
+    added = [StructField(into, ArrayType(IntegerType()))] + ([StructField(lossless, BooleanType())] if lossless else [])
     place = docs.columns.index(text)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

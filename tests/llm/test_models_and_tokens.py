@@ -182,3 +182,38 @@ def test_perfect_hash_is_minimal():
     keys = token_files.keys_of(np.arange(5000), np.zeros(5000, bool), np.zeros(5000, int))
     function = token_files.PerfectHash.build(keys)
     assert sorted(function.slots(keys)) == list(range(5000))
+
+
+def test_spelled_out_addresses_leave_nothing_behind():
+    # Made-up names.
+    for address in ("john.smith (at) example (dot) com", "john.smith (at) mail (dot) example (dot) com", "john.smith[at]example.com",
+                    "jo (dot) smith (at) example (dot) com", "a.b.c_d-e+f77 [at] x [dot] y [dot] co [dot] uk"):
+        for before, after in (("", ""), ("Write to ", " today."), ("Contact: ", ", please.")):
+            assert pii.redact(before + address + after) == f"{before}[spelled_email]{after}"
+    assert pii.redact("meet me (at) the big house. ok") == "meet me (at) the big house. ok"
+
+
+def test_token_ids_equal_the_library_beside_added_tokens(tokenizers):
+    from tokenizers import Tokenizer
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        content = f.read()
+    library, encoder, rng = Tokenizer.from_str(content), token_files.Encoder(content), random.Random(2)
+    parts = ["a", "The", " ", "  ", "'s", "'", ".", ",", "!", "%", "###", "<|endoftext|>", "é", "\n", "x1", "(", "\t", "中", "½"]
+    texts = ["abc <|endoftext|> def", None, ""] + ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(3000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_numbers_are_no_letters():
+    assert language.words_of_text("½ ² ① 12 _ Ⅷ") == [] and language.words_of_text("x² é") == ["x", "é"]
+
+
+def test_piece_ids_beside_a_column_of_that_name(spark, tokenizers):
+    model = pieces.read_model(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    docs = spark.createDataFrame([(1, "One text, two words!", "x"), (2, None, None), (3, "w" * 100 + " word" * 50, "y")],
+                                 "doc_id long, text string, IDS string")
+    rows = {r.doc_id: r for r in pieces.encode(spark, docs, model, lossless="same", chunk_chars=200).collect()}
+    assert rows[2].ids is None and all(r.same for r in rows.values())
+    from sentencepiece import SentencePieceProcessor
+    library = SentencePieceProcessor(model_proto=model)
+    assert all(rows[i].ids == library.encode(rows[i].text) for i in (1, 3))
