@@ -215,6 +215,7 @@ def auc_binned(scored: DataFrame, group: Sequence[str], score: str = "score",
     q = base.where(~F.isnan("score")).groupBy(*group).agg(
         F.percentile_approx("score", probs, 10 * bins).alias("edges"))
     edges_rows = q.collect()  # groups x bins doubles: bounded by the bin count
+    q = scored.sparkSession.createDataFrame(edges_rows, q.schema)
     splits = sorted({float(e) for r in edges_rows for e in (r["edges"] or []) if e is not None
                      and not math.isnan(e)})
     splits = [float("-inf")] + splits + [float("inf")]

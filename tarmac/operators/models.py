@@ -6,10 +6,10 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml import classification as cls
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import positive_probability
 from tarmac.presets import ModelSpec
 
 _MODEL_CLASSES = {
@@ -35,7 +35,7 @@ def score(model, df: DataFrame, keep: tuple[str, ...] = ("record_id", "label"))
     model's own 0.5 cut."""
     out = model.transform(df)
     return out.select(*[c for c in keep if c in out.columns],
-                      vector_to_array("probability").getItem(1).alias("score"),
+                      positive_probability("probability").alias("score"),
                       F.col("prediction"))
 
 
@@ -47,7 +47,7 @@ def score_all(models: dict, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         for setter, column in (("setRawPredictionCol", "raw"), ("setProbabilityCol", "p"), ("setPredictionCol", "cut")):
             getattr(own, setter)(f"{column}_{i}_")
         df = own.transform(df)
-        score = vector_to_array(f"p_{i}_").getItem(1)
+        score = positive_probability(f"p_{i}_")
         rows.append(F.struct(F.lit(name).alias("model"), score.alias("score"), (score > 0.5).cast("double").alias("prediction")))
     return df.select(*keep, F.inline(F.array(*rows))).select("model", *keep, "score", "prediction")
 

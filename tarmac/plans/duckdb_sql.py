@@ -425,3 +425,20 @@ UNION ALL SELECT 'classes', 'on_time_pct', '', COALESCE(100.0::DOUBLE * (n - lat
 UNION ALL SELECT 'training', UNNEST(['train_rows', 'test_rows']), '', NULL, NULL
 UNION ALL SELECT 'models', item, model, value, best FROM flagged
 UNION ALL SELECT 'winners', item, model, value, NULL FROM flagged WHERE place = 1 AND item IN ('auc_roc', 'f1_score')"""
+
+AIRCRAFT_ROTATION_FEATURES = """WITH latest AS (
+  SELECT *, UPPER(TRIM(Tail_Number, ' ')) AS tail FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest,
+                                 CRSDepTime ORDER BY landed_at DESC, record_id DESC) AS place FROM flight_legs)
+  WHERE place = 1 AND Cancelled = 0
+),
+legs AS (
+  SELECT *, ROW_NUMBER() OVER w AS leg, LAG(record_id) OVER w AS before, LAG(ArrDelay) OVER w AS delay, LAG(Dest) OVER w = Origin AS met
+  FROM latest WHERE tail <> '' WINDOW w AS (PARTITION BY tail, FlightDate ORDER BY CRSDepTime, record_id)
+)
+SELECT record_id, FlightDate, tail AS tail_number, CAST(leg AS INTEGER) AS leg, before AS previous_record_id, delay AS previous_delay,
+       met AS connected, CAST(leg - 1 - COALESCE((
+         SELECT MAX(e.leg) FROM legs e WHERE e.tail = l.tail AND e.FlightDate = l.FlightDate AND e.leg < l.leg
+         AND NOT COALESCE(e.ArrDel15 = 1, false)), 0) AS INTEGER) AS late_streak
+FROM legs l
+UNION ALL SELECT record_id, FlightDate, tail, NULL, NULL, NULL, NULL, NULL FROM latest WHERE COALESCE(tail, '') = ''"""

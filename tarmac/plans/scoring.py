@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_up
 from tarmac.operators import evaluate as ev
+from tarmac.operators.calibrate import calibrate
 from tarmac.operators.derive import day_period_of
-from tarmac.sources.tables import read_table, write_csv
+from tarmac.sources.tables import kept, read_table, write_csv
 from tarmac.sources.zones import zones_for
 
 
@@ -90,11 +91,12 @@ def _with_flight_columns(spark: SparkSession, data_dir: str, *columns: str) -> D
     Both sides are reduced before the join shuffle: repeated scored rows
     become one weighted row, and flight copies (identical rows per record_id)
     one row, so a record repeated any number of times is one join key row.
+    The joined rows are stored, as every metric reads them again.
     """
     legs = read_table(spark, data_dir, "flight_legs").select("record_id", *columns).distinct()
     scored = ev.collapse(scored_rows(spark, data_dir),
                          ["model", "record_id", "label", "score", "prediction"])
-    return scored.join(legs, "record_id", "inner")
+    return kept(scored.join(legs, "record_id", "inner"), zones_for(spark, "scored_flights").uri("processed", "scored"))
 
 
 def _metrics_by(scored: DataFrame, group: list[str]) -> DataFrame:
@@ -125,7 +127,6 @@ def model_metrics_by_day_period(spark: SparkSession, data_dir: str) -> DataFrame
     return _metrics_by(scored, ["model", "DayPeriod"])
 
 
-
 def model_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and AUC of each model per flight (year, month),
     to see whether models drift across months."""
@@ -137,3 +138,9 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and tenth of the score range: rows, mean P(delayed) and the
     observed delay rate (a reliability table)."""
     return ev.calibration(scored_rows(spark, data_dir), ["model"], bins=10)
+
+
+def calibrate_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay probability behind every score of each model; stored for calibrating later scores."""
+    return kept(calibrate(scored_rows(spark, data_dir), ["model"]),
+                zones_for(spark, "calibration").uri("output", "calibration"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac import presets
 from tarmac.operators import versions as vops
+from tarmac.operators.rotation import rotations
 from tarmac.sources.tables import read_table, write_table
 from tarmac.sources.zones import zones_for
 
@@ -100,3 +101,13 @@ def latest_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = upsert_job(spark, read_table(spark, data_dir, "flight_legs"), table)
     return merged.select(*CURRENT_COLUMNS)
 
+
+def aircraft_rotation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight that was flown, linked to its aircraft's earlier flights of the day."""
+    tail = F.upper(F.trim("Tail_Number"))
+    latest = vops.latest_versions(read_table(spark, data_dir, "flight_legs"),
+                                  payload=[*presets.VERSION_COLUMNS, "Tail_Number"])
+    flown = latest.where("Cancelled = 0").withColumn("tail_number_", tail)
+    return rotations(flown, "tail_number_").select(
+        "record_id", "FlightDate", F.col("tail_number_").alias("tail_number"), "leg", "previous_record_id", "previous_delay",
+        "connected", "late_streak")

@@ -28,6 +28,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once to ``path`` and read back, so that later steps know its size.
+
+    A small list kept this way is sent to the rows it is joined with; without a
+    known size, Spark would shuffle these rows to meet it.
+    """
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_summary(df: DataFrame, path: str) -> None:
     """Store a small summary frame as JSON (one file)."""
     df.coalesce(1).write.mode("overwrite").json(path)

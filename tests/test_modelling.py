@@ -31,3 +31,11 @@ def test_stored_run_evaluates_and_scores_without_fitting(spark, sf0001, monkeypa
     assert len(metrics) == 3
     assert all(m.tn + m.fp + m.fn + m.tp == stats["test_rows"] for m in metrics)
     assert modelling.score_job(spark, rows, zones).count() == 3 * rows.count()
+
+
+def test_whole_flow_reaches_its_floor(spark, sf001):
+    rows = modelling.end_to_end_delay_model(spark, sf001).collect()
+    assert {r.model for r in rows} == {"logistic_regression", "random_forest", "gbt"}
+    sizes = {r.tn + r.fp + r.fn + r.tp for r in rows}
+    assert len(sizes) == 1 and abs(sizes.pop() / flights.clean_rows(spark, sf001).count() - 0.2) < 0.02
+    assert all(r.auc_roc >= 0.58 for r in rows)

@@ -8,7 +8,8 @@ import pytest
 from tarmac.operators import evaluate as ev
 from tarmac.plans import flights, ingest, scoring, versions
 from tarmac.sources import archives as arch
-from tarmac.sources.tables import read_table
+from tarmac.sources import export_csv as csv
+from tarmac.sources.tables import kept, read_table
 
 
 def _plan(df) -> str:
@@ -57,3 +58,13 @@ def test_score_windows_are_partitioned(spark, sf001):
         plan = _plan(df)
         specs = re.findall(r"Arguments: \[[^\n]*?windowspecdefinition\(([^,)]*)", plan)
         assert specs and all(spec.startswith("model") for spec in specs)
+
+
+def test_lines_and_archives_are_not_shuffled(spark, sf0001, tmp_path):
+    lines = ingest.export_lines(spark, sf0001)
+    accepted = kept(csv.accepted_files(lines), f"file://{tmp_path}/accepted")
+    archives = read_table(spark, sf0001, "archives")
+    done = kept(archives.select("archive_name").limit(1), f"file://{tmp_path}/done")
+    for df in (csv.parse_lines(lines, accepted=accepted), archives.join(done, "archive_name", "left_anti")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
