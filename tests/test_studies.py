@@ -124,3 +124,15 @@ def test_legacy_and_current_scores_per_carrier(spark, sf0001, run, monkeypatch):
         mine = [r for r in found if r.model == model]
         assert sum(r.current_rows for r in mine) == modelling.stored_test_rows(spark, run).count()
         assert sum(r.legacy_rows for r in mine) == studies.clean_legacy_flights(spark, sf0001).count()
+
+
+def test_history_models_train_on_earlier_months(spark, sf0001):
+    rows = clean(flights.raw_flights(spark, sf0001), carry=["FlightDate"])
+    zones, newest = zones_for(spark, "test_history"), upcoming.in_month(upcoming.newest_month(rows))
+    found = studies.history_job(spark, rows, zones).collect()
+    assert len(found) == 3 and {r.test_rows for r in found} == {rows.where(newest).count()}
+    late = rows.where(~newest & (F.col("ArrDel15") == 1)).count()
+    assert all(late <= r.train_rows < 3 * late and r.gain == r.history_auc - r.base_auc for r in found)
+    assert path_exists(spark, zones.uri("models", "gbt"))
+    one_label = studies.history_job(spark, rows.where("ArrDel15 = 0"), zones_for(spark, "test_history")).collect()
+    assert all(r.base_auc is None and r.history_auc is None and r.gain is None for r in one_label)
