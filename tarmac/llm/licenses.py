@@ -4,8 +4,9 @@ A text and each of its lines are brought to a canonical form: lower case, no
 punctuation or extra spaces, one spelling for words that licences spell in
 several ways, and no holder's name where a licence has room for one. Whole
 texts also lose their title and copyright lines; of a line that begins with a
-copyright statement, each sentence is looked up by itself. The digest of the form is then
-looked up in the digests of known licence texts and notices, so a scan costs
+copyright statement, each sentence is looked up by itself. Paragraphs of
+several lines are looked up too, for the notices at the head of source files;
+comment marks are punctuation. The digest of the form is then looked up in the digests of known licence texts and notices, so a scan costs
 one hash join however many licences are known. Full texts of common licences
 are in the folder ``license_texts``, named by licence.
 
@@ -74,8 +75,25 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 ]
 
 
+#: What source files say at their head, up to the first blank line.
+HEADERS = [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at"""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("BSD-3-Clause", """Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."""),
+]
+_GNU = """This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License
+as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."""
+HEADERS += [(name, _GNU.format(work=work, kind=kind, version=version)) for work in ("program", "library", "file")
+            for name, kind, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                        ("LGPL-3.0", "Lesser General", "3"))]
+
 KNOWN += [(f.stem, f.read_text(encoding="utf-8")) for f in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
 
+_NAMES = sorted({name for name, _ in KNOWN} - {"all-rights-reserved", "public-domain"})
+KNOWN = [(name, f"SPDX-License-Identifier: {name}{suffix}") for name in _NAMES for suffix in ("", "-only", "-or-later")] + HEADERS + KNOWN
+
 #: Places for the names of holders, in canonical texts.
 _HOLDERS = [("neither the name of ", " nor the names of "), ("software is provided by ", " as is "),
             ("in no event shall ", " be liable ")]
@@ -126,7 +144,7 @@ def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) ->
 
 
 def license_matches(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """A row for each document and licence: whether the whole text is the licence, and how many lines are."""
+    """A row for each document and licence: whether the whole text is the licence, and how many lines or paragraphs are."""
     # Numbered rows, so that a line counts once for a licence and repeated documents count each time.
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     body = F.col("text")
@@ -136,8 +154,12 @@ def license_matches(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", t
         parts = F.when(line.rlike(r"(?i)^\W*(?:copyright|\(c\)|©)\s"), F.split(F.lower(line), _NOTICES)).otherwise(F.array(line))
         return F.transform(parts, lambda part: F.struct(place.alias("line"), part.alias("unit")))
 
+    # Negative places, as lines count from 0.
+    blocks = F.split(body, r"\n[^\p{L}\p{N}\n]*(?=\n)")
+    paragraphs = F.filter(F.transform(blocks, lambda b, i: F.struct((-1 - i).alias("line"), body_of(b).alias("unit"))),
+                          lambda p: F.trim(p["unit"], F.lit("\n\r\t ")).contains("\n"))
     whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), body_of(body).alias("unit")))
-    units = F.concat(whole, F.flatten(F.transform(F.split(body, "\n"), line_units)))
+    units = F.concat(whole, F.when(F.size(blocks) > 1, paragraphs).otherwise(F.array()), F.flatten(F.transform(F.split(body, "\n"), line_units)))
     return (docs.select("doc_id", "row", F.inline(units)).filter(F.col("unit").rlike(r"\p{L}"))
             .withColumn("digest", digest(F.col("unit"))).join(known, "digest")
             .groupBy("doc_id", "license").agg(

@@ -123,3 +123,18 @@ def test_sketch_is_exact_while_small_and_close_when_large(spark):
 def test_sketch_on_odd_rows(odd_docs):
     rows = odd_docs.select("doc_id", "text", sketch.sketch(F.col("text")).alias("s")).collect()
     assert all((r.s == []) == (not WORD.search(r.text or "")) for r in rows)
+
+
+def test_notices_of_source_files(spark):
+    # Made-up holders.
+    apache = ("#!/bin/sh\n#\n# Copyright 2020 Marlo Tine\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+              "# you may not use this file except in compliance with the License.\n# You may obtain a copy of the License at\n#\n"
+              "#     http://www.apache.org/licenses/LICENSE-2.0\n#\n# Unless required by applicable law\necho 1\n")
+    gpl = ("/*\n * Copyright (C) 2001 Marlo Tine\n * This program is free software: you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the"
+           " License, or\n * (at your option) any later version.\n *\n * Have fun.\n */\nint main() {}\n")
+    rows = [(1, apache), (2, "// SPDX-License-Identifier: MIT\nint x;"), (3, gpl), (4, "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+            (5, "A text about licences.\n\nIt has\ntwo paragraphs.")]
+    found = licenses.license_matches(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark)).collect()
+    assert sorted((r.doc_id, r.license, r.n_lines) for r in found) == [
+        (1, "Apache-2.0", 1), (2, "MIT", 1), (3, "GPL-3.0", 1), (4, "GPL-2.0", 1)]
