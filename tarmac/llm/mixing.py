@@ -98,5 +98,6 @@ def mixed_documents(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1), budget:
     n, key = free_name(docs, "copies"), free_name(docs, "copied_id")
     copies = (take(rows, cycled_weights(rows, cycle), budget).groupBy("doc_id").agg(F.max("copies").alias(n))
               .filter(F.col(n) > 0).withColumnRenamed("doc_id", key))
-    return (docs.join(copies, F.col(doc_id).eqNullSafe(F.col(key)))
+    # Neither side is bounded, so they meet in a shuffle at any size; only the small rows are held in memory.
+    return (docs.join(copies.hint("shuffle_hash"), F.col(doc_id).eqNullSafe(F.col(key)))
             .withColumn(n, F.explode(F.sequence(F.lit(1), F.col(n)))).select(*[F.col(f"`{c}`") for c in docs.columns]))
