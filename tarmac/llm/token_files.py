@@ -25,6 +25,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ _SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\
 #: Stretches that a byte-level vocabulary encodes by themselves: a word with one space before it, without the signs after
 #: it, or white space.
 UNITS = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?()%$#&*])| ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-REMEMBERED = 300_000
+REMEMBERED = 450_000
 GAMMA = 2
 
 
@@ -81,6 +82,12 @@ class Encoder:
         return (whole[i] if i in whole else b"".join(map(known.__getitem__, own)) for i, own in enumerate(units))
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that later tasks know the words of earlier ones."""
+    return Encoder(tokenizer)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -197,12 +204,9 @@ def write_store(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: in
     """Encodes ``docs`` with ``tokenizer`` (its JSON text) and writes shards and indexes to a new folder."""
     folder = folder or zones_for(spark, "token-files").uri("output", "shards")
     shared = spark.sparkContext.broadcast(tokenizer)
-    memory: list[Encoder] = []
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not memory:
-            memory.append(Encoder(shared.value))
-        encoder, task = memory[0], TaskContext.get()
+        encoder, task = _encoder(shared.value), TaskContext.get()
         end = np.array([end_id], encoder.dtype).tobytes()
         files, path = fs.FileSystem.from_uri(folder)
         files.create_dir(path)
