@@ -139,14 +139,11 @@ def quality_report(docs: DataFrame, rules: Rules = Rules(), doc_id: str = "doc_i
 def keep_good_documents(docs: DataFrame, rules: Rules = Rules(),
                         text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
-    m, h = free_name(docs, "figures"), free_name(docs, "host_of_verdict")
-    figures = measured(docs.select(F.col(host).alias("host"), F.col(text).alias("text")), rules, "text", "m")
-    hosts = stored(host_verdicts(stored(figures.select("host", "m.base_failed", "m.n_failed"), "host-failures"),
-                                 rules), "hosts").select(F.col("host").alias(h), F.col("host_bad").alias(f"{h}_bad"))
-    # One number, never null, that only the host can judge: the planner then has no filter to move down to the scan,
-    # where it would work out all rules again.
-    strikes = F.coalesce(F.when(F.col(f"{m}.base_failed"), 99).otherwise(F.col(f"{m}.n_failed")), F.lit(99))
-    rows = measured(docs, rules, text, m).withColumn(m, strikes)
-    return (rows.join(hosts, F.col(host).eqNullSafe(F.col(h)), "left")
-            .filter(F.col(m) <= F.when(F.col(f"{h}_bad"), 0).otherwise(1))
+    m, h = free_name(docs, "failed_rules"), free_name(docs, "host_of_verdict")
+    # Texts that fail a base rule are out whatever their host's verdict.
+    failed = F.when(F.col(f"{m}.base_failed"), 99).otherwise(F.col(f"{m}.n_failed"))
+    judged = stored(measured(docs, rules, text, m).withColumn(m, failed), "judged")
+    hosts = host_verdicts(judged.select(F.col(host).alias("host"), (F.col(m) == 99).alias("base_failed"), F.col(m).alias("n_failed")),
+                          rules).select(F.col("host").alias(h), F.when(F.col("host_bad"), 0).otherwise(1).alias(f"{h}_limit"))
+    return (judged.join(hosts, F.col(host).eqNullSafe(F.col(h))).filter(F.col(m) <= F.col(f"{h}_limit"))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
