@@ -36,6 +36,8 @@ DECAY = 0.6
 #: Second and third letter of a triple, counted from the first.
 GAPS = [(j, k) for k in range(2, SPREAD) for j in range(1, k)]
 SENTENCE_WORDS = 32
+#: Training texts summed up at once.
+TEXTS = 100
 _EDGES = ".,;:!?\"'()[]{}<>#*$%&|-"
 _ENDS = (".", "!", "?")
 _MARKS = re.compile(r"[\W_]+")
@@ -221,8 +223,13 @@ def _fit(landmarks: Landmarks, texts: list[str], toxic: np.ndarray, passes: int,
     """The machine on these landmarks, and the score of each text's worst sentence."""
     values, root = np.linalg.eigh(landmarks.kernels(landmarks.words).astype(float))
     whiten = root / np.sqrt(np.maximum(values, 1e-3)) @ root.T
-    x, owner = _sums(texts, WordValues(landmarks.kernels))
-    x = x @ whiten
+    # In parts, as the values of all words take many times the room of their sums.
+    memory, parts = WordValues(landmarks.kernels), range(0, len(texts), TEXTS)
+    sums = [(x @ whiten, owner + at) for at in parts for x, owner in [_sums(texts[at:at + TEXTS], memory)] if len(owner)]
+    if not sums:
+        return Model(None, np.zeros(0), 0.0), np.zeros(len(texts))
+    x, owner = np.concatenate([x for x, _ in sums]), np.concatenate([o for _, o in sums])
+    del memory, sums
     y = np.where(toxic[owner], 1.0, -1.0)
     used = np.ones(len(x), bool)
     for _ in range(passes):
