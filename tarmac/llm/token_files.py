@@ -23,6 +23,7 @@ import io
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -71,11 +72,11 @@ class Encoder:
         missing = set().union(*units).difference(self.known)
         again = missing.intersection(self.older)
         self.known.update((u, self.older.pop(u)) for u in again)
-        new = list(missing.difference(again))
+        new, code = list(missing.difference(again)), "H" if self.dtype.itemsize == 2 else "I"
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             for unit, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[unit] = np.array(found.ids, self.dtype).tobytes()
+                self.known[unit] = array(code, found.ids).tobytes()
         known = self.known
         whole = {i: np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.dtype).tobytes()
                  for i, t in marked.items()}
