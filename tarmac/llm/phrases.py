@@ -36,9 +36,11 @@ from pyspark.sql.window import Window
 from tarmac.llm.common import stored
 
 SLOTS = 1 << 26
-#: Characters worked on at once; Spark adds up the counts of a task's chunks.
-CHUNK = 1_000_000
-REMEMBERED = 300_000
+#: Characters worked on at once.
+CHUNK = 4_000_000
+REMEMBERED = 500_000
+#: Phrases a task adds up before it hands them on.
+HELD = 400_000
 BREAK = b"."
 _MARKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -149,12 +151,20 @@ def edges(spark: SparkSession, texts: DataFrame, least: int, longest: int) -> Da
     """
     shared = spark.sparkContext.broadcast(_frequent_slots(texts, least))
 
+    def rows_of(sums: dict[str, dict[bytes, int]]) -> pa.RecordBatch:
+        return pa.record_batch({
+            "lang": pa.array([lang for lang, phrases in sums.items() for _ in phrases], pa.string()),
+            "phrase": pa.array([p for phrases in sums.values() for p in phrases], pa.binary()).cast(pa.string()),
+            "n": pa.array([n for phrases in sums.values() for n in phrases.values()], pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, dict[bytes, int]] = {}
         for names, known, numbers, places in _chunks(batches):
             words, pairs = (_is_set(shared.value, h) for h in _hashes(names, known, numbers, places))
             sizes = _longest_phrases(numbers, words & (numbers > 0), pairs, longest)
-            all_words = np.bincount(places[numbers > 0], minlength=len(names))
-            langs, phrases, counts = list(names), [b""] * len(names), [all_words]
+            of = [sums.setdefault(name, {}) for name in names]
+            for place, n in enumerate(np.bincount(places[numbers > 0], minlength=len(names)).tolist()):
+                of[place][b""] = of[place].get(b"", 0) + n
             for size in range(1, longest + 1):
                 at = np.flatnonzero(sizes == size)
                 if not len(at):
@@ -164,12 +174,14 @@ def edges(spark: SparkSession, texts: DataFrame, least: int, longest: int) -> Da
                     _, first, code, n = np.unique((code << 32) | numbers[at + j], return_index=True,
                                                   return_inverse=True, return_counts=True)
                 starts = at[first]
-                langs += [names[p] for p in places[starts]]
                 rows = numbers[starts[:, None] + np.arange(size)].tolist()
-                phrases += [b" ".join([known.words[w] for w in row]) for row in rows]
-                counts.append(n)
-            yield pa.record_batch({"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                                   "n": np.concatenate(counts).astype(np.int64)})
+                for place, row, more in zip(places[starts].tolist(), rows, n.tolist()):
+                    phrase = b" ".join([known.words[w] for w in row])
+                    of[place][phrase] = of[place].get(phrase, 0) + more
+            if sum(map(len, sums.values())) >= HELD:
+                yield rows_of(sums)
+                sums = {}
+        yield rows_of(sums)
 
     return texts.mapInArrow(count, "lang string, phrase string, n long")
 
