@@ -106,3 +106,13 @@ def test_mix_meets_targets_and_reruns_agree(spark):
 def test_mix_on_odd_rows(odd_docs, no_docs):
     assert mixing.mixed_documents(odd_docs).columns == odd_docs.columns
     assert mixing.mixed_documents(odd_docs).count() > 0 and mixing.mixed_documents(no_docs).count() == 0
+
+
+def test_groups_need_no_broadcast(spark):
+    # 300 fingerprints in 35 buckets each; a table of more than 4 kB must not pass through the driver.
+    prints = spark.range(300).selectExpr("id * 3 AS f")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4k")
+    try:
+        assert simhash.close_groups(prints).count() == 300
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
