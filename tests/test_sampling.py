@@ -37,3 +37,16 @@ def test_repeated_rows_draw_separately(spark):
     df = spark.createDataFrame([(1, 0.0)] * 2000, "record_id long, label double")
     splits = {r.split for r in sampling.assign_split(sampling.with_draws(df)).collect()}
     assert splits == {"train", "test"}
+
+
+def test_permuted_columns_need_no_broadcast(spark):
+    df = spark.range(500).selectExpr("id AS place", "id AS a", "id AS b")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4k")
+    try:
+        rows = sampling.permuted(df, ["a", "b"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    for moved, other in (("a", "b"), ("b", "a")):
+        own = [r for r in rows if r.column_name == moved]
+        assert sorted(r[moved] for r in own) == list(range(500))
+        assert all(r[other] == r.place != r[moved] for r in own)
