@@ -60,13 +60,14 @@ def calibrate(scored: DataFrame, group: Sequence[str], score: str = "score", lab
     columns = counts.select(*group, "bucket", "x", "y")
     local = columns.groupBy(*group, "bucket").applyInPandas(reduce_bucket, columns.schema)
     line = local.groupBy(*group).applyInPandas(join_buckets, columns.schema.add("slope", "double"))
-    # Every score takes the slope up to the next corner, in its own bucket or a lower one.
-    onwards = Window.partitionBy(*group, "bucket").orderBy("x").rowsBetween(0, Window.unboundedFollowing)
-    lower = Window.partitionBy(*group).orderBy(F.desc("bucket")).rowsBetween(1, Window.unboundedFollowing)
+    # Every score takes the slope up to the next corner, in its own bucket or a lower one. The windows run towards
+    # the row, from the far end: one that runs from the row to the end is read anew for each row.
+    onwards = Window.partitionBy(*group, "bucket").orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, 0)
+    lower = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = line.groupBy(*group, "bucket").agg(F.min_by("slope", "x").alias("slope"))
     later = counts.select(*group, "bucket").distinct().join(first, [*group, "bucket"], "left").select(
-        *group, "bucket", F.first("slope", ignorenulls=True).over(lower).alias("later"))
+        *group, "bucket", F.last("slope", ignorenulls=True).over(lower).alias("later"))
     return (counts.join(line.select(*group, "bucket", "x", "slope"), [*group, "bucket", "x"], "left")
-            .withColumn("slope", F.first("slope", ignorenulls=True).over(onwards))
+            .withColumn("slope", F.last("slope", ignorenulls=True).over(onwards))
             .join(later, [*group, "bucket"])
             .select(*group, "score", "flights", "delayed", F.coalesce("slope", "later").alias("calibrated")))

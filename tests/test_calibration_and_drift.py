@@ -1,6 +1,7 @@
 """Isotonic calibration and distribution distances against their definitions."""
 
 import random
+import re
 
 import pytest
 
@@ -64,3 +65,10 @@ def test_drift_of_equal_and_of_empty_tables(spark):
     assert all((r.distance, r.unseen_pct) == (0, 0) for r in column_drift(df, df, ["a", "b"]).collect())
     for pair in ((df, df.limit(0)), (df.limit(0), df)):
         assert all((r.distance, r.unseen_pct) == (None, None) for r in column_drift(*pair, ["a", "b"]).collect())
+
+
+def test_calibration_reads_no_window_anew_for_each_row(spark):
+    scored = spark.range(10).selectExpr("'a' AS model", "id / 10 AS score", "double(id % 2) AS label")
+    plan = calibrate(scored, ["model"])._jdf.queryExecution().toString().lower()
+    assert "rowframe, unboundedpreceding" in plan
+    assert not re.search("rowframe, (?!unboundedpreceding)[^,]*, unboundedfollowing", plan)
