@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 
 from tarmac import presets
 
+# Rows that one task groups. Whole flight records take about 1 kB each in a task's memory.
+TASK_ROWS = 250_000
+
+
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with rows of equal ``keys`` together, about ``TASK_ROWS`` rows in a partition.
+
+    More rows then mean more tasks, not larger ones, however well their files are compressed.
+    """
+    wanted = -(-df.count() // TASK_ROWS)
+    return df.repartition(wanted, *keys) if wanted > 1 else df
+
 
 def dedup_records(df: DataFrame, key: str = presets.ROW_KEY, copies_identical: bool = True) -> DataFrame:
     """One row per distinct ``key``.
@@ -27,6 +39,7 @@ def dedup_records(df: DataFrame, key: str = presets.ROW_KEY, copies_identical: b
     combined map-side; otherwise one arbitrary row per key is kept with
     ``dropDuplicates`` (a sort-based aggregate).
     """
+    df = dealt(df, key)
     return df.distinct() if copies_identical else df.dropDuplicates([key])
 
 

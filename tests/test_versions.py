@@ -92,3 +92,10 @@ def test_replayed_batch_and_unfinished_merge(spark, tmp_path):
     # A merge that was stopped has no success marker and does not count.
     (tmp_path / "t/current/merge=2/FlightDate=2015-01-05").mkdir(parents=True)
     assert sorted(map(tuple, read_current(spark, table).collect())) == want
+
+
+def test_larger_tables_are_grouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(v, "TASK_ROWS", 100)
+    rows = spark.range(4000, numPartitions=1).selectExpr("id % 2000 AS record_id", "id % 2000 AS value")
+    sizes = v.dedup_records(rows).rdd.glom().map(len).collect()
+    assert len(sizes) == 40 and sum(sizes) == 2000 and max(sizes) <= 100
