@@ -68,7 +68,7 @@ def redeliveries(df: DataFrame, key: Sequence[str] = tuple(presets.FLIGHT_KEY),
     landing time and whether the target differs between their rows (null
     counts as a value of its own)."""
     key = list(key)
-    g = df.groupBy(*key).agg(
+    g = dealt(df, *key, id_col).groupBy(*key).agg(
         F.count_distinct(id_col).alias("versions"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),

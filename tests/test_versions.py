@@ -99,3 +99,12 @@ def test_larger_tables_are_grouped_in_more_tasks(spark, monkeypatch):
     rows = spark.range(4000, numPartitions=1).selectExpr("id % 2000 AS record_id", "id % 2000 AS value")
     sizes = v.dedup_records(rows).rdd.glom().map(len).collect()
     assert len(sizes) == 40 and sum(sizes) == 2000 and max(sizes) <= 100
+
+
+def test_redeliveries_of_many_small_tasks(spark, monkeypatch):
+    rows = spark.createDataFrame(_rows(), SCHEMA)
+    want = sorted(map(str, v.redeliveries(rows).collect()))
+    monkeypatch.setattr(v, "TASK_ROWS", 1)
+    found = v.redeliveries(rows)
+    assert f", {len(_rows())})" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, found.collect())) == want
