@@ -81,6 +81,32 @@ def redeliveries(df: DataFrame, key: Sequence[str] = tuple(presets.FLIGHT_KEY),
             "target_changed"))
 
 
+def new_ids(seen: DataFrame, updates: DataFrame, key: Sequence[str] = tuple(presets.FLIGHT_KEY),
+            id_col: str = presets.ROW_KEY) -> DataFrame:
+    """The distinct (key..., id) pairs of ``updates`` that are not in ``seen``; nulls count as equal."""
+    pair = [*key, id_col]
+    both = (seen.select(*pair, F.lit(False).alias("new"))
+            .unionByName(updates.select(*pair, F.lit(True).alias("new"))))
+    return both.groupBy(*pair).agg(F.min("new").alias("new")).where("new").drop("new")
+
+
+def with_updates(current: DataFrame, new: DataFrame, updates: DataFrame,
+                 key: Sequence[str] = tuple(presets.FLIGHT_KEY),
+                 payload: Sequence[str] = tuple(presets.VERSION_COLUMNS),
+                 order: Sequence[str] = ("landed_at", "record_id")) -> DataFrame:
+    """``current`` after ``updates``, whose ids not met before are ``new`` (see :func:`new_ids`).
+
+    Stored rows, updates and new ids meet in one aggregate, without a join.
+    """
+    key, payload = list(key), list(payload)
+    version = _latest_struct(order, payload).alias("b")
+    rows = (current.select(*key, version, F.col("versions").cast("long").alias("versions"))
+            .unionByName(updates.select(*key, version, F.lit(0).cast("long").alias("versions")))
+            .unionByName(new.select(*key, F.lit(1).cast("long").alias("versions")), allowMissingColumns=True))
+    merged = rows.groupBy(*key).agg(F.max("b").alias("b"), F.sum("versions").alias("versions"))
+    return merged.select(*key, *[F.col(f"b.{c}").alias(c) for c in payload], "versions")
+
+
 def merge_latest(current: DataFrame, seen: DataFrame, updates: DataFrame,
                  key: Sequence[str] = tuple(presets.FLIGHT_KEY),
                  payload: Sequence[str] = tuple(presets.VERSION_COLUMNS),
@@ -90,17 +116,8 @@ def merge_latest(current: DataFrame, seen: DataFrame, updates: DataFrame,
 
     ``current`` holds (key..., payload..., versions) and ``seen`` the distinct
     (key..., id) pairs merged so far. New flights are inserted; a stored row is
-    replaced only by a later version. Both results are idempotent merges
-    (max and distinct union), so replaying a batch changes nothing.
-    Returns the new (current, seen).
+    replaced only by a later version. Only ids not met before are counted, so
+    replaying a batch changes nothing. Returns the new (current, seen).
     """
-    key, payload = list(key), list(payload)
-    new_seen = (seen.select(*key, id_col)
-                .unionByName(updates.select(*key, id_col)).dropDuplicates(key + [id_col]))
-    stored = current.select(*key, *payload)
-    candidates = stored.unionByName(updates.select(*key, *payload))
-    latest = candidates.groupBy(*key).agg(F.max(_latest_struct(order, payload)).alias("b"))
-    counts = new_seen.groupBy(*key).agg(F.count(F.lit(1)).alias("versions"))
-    merged = latest.join(counts, key, "inner").select(
-        *key, *[F.col(f"b.{c}").alias(c) for c in payload], F.col("versions").cast("long"))
-    return merged, new_seen
+    new = new_ids(seen, updates, key, id_col)
+    return with_updates(current, new, updates, key, payload, order), seen.select(*key, id_col).unionByName(new)

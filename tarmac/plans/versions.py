@@ -36,11 +36,11 @@ def upsert_job(spark: SparkSession, deliveries: DataFrame, table: str,
 
     The table keeps two parts: ``current`` (latest version per flight, with
     its version count) and ``seen`` (flight key and load id pairs), both by
-    flight date. A merge reads and writes only the dates that ``deliveries``
-    touch, as a new numbered version of these; every other date stays as it
-    is. Given a ``version`` (a stream's batch id), the merge starts from the
-    versions below it and rewrites that one, so replaying a batch changes
-    nothing.
+    flight date. A merge reads only the dates that ``deliveries`` touch. It
+    writes a new numbered version of their current flights, and the pairs that
+    were not there before; every other date stays as it is. Given a
+    ``version`` (a stream's batch id), the merge starts from the versions below
+    it and rewrites that one, so replaying a batch changes nothing.
     """
     done = _committed(spark, table, below=version)
     number = version if version is not None else max(done, default=-1) + 1
@@ -49,17 +49,19 @@ def upsert_job(spark: SparkSession, deliveries: DataFrame, table: str,
     touched = F.col(BY).isin([d for d in dates if d is not None])
     if None in dates:
         touched = F.coalesce(touched, F.lit(True))
+
+    def write(part: str, rows: DataFrame) -> None:
+        write_table(rows.hint("rebalance", BY), f"{table.rstrip('/')}/{part}/{VERSION}={number}", [BY])
+
+    # ``current`` comes last: its success marker commits the merge.
     if done:
-        current, seen = (_stored(spark, table, part, done).where(touched) for part in ("current", "seen"))
-        merged, new_seen = vops.merge_latest(current, seen, deliveries)
+        write("seen", vops.new_ids(_stored(spark, table, "seen", done).where(touched), deliveries))
+        new = _stored(spark, table, "seen", [number])
+        write("current", vops.with_updates(_stored(spark, table, "current", done).where(touched), new, deliveries))
     else:
         # Nothing stored yet: the merge reduces to one aggregate per flight.
-        merged = vops.latest_versions(deliveries)
-        new_seen = deliveries.select(*presets.FLIGHT_KEY, presets.ROW_KEY).dropDuplicates(
-            [*presets.FLIGHT_KEY, presets.ROW_KEY])
-    # ``current`` comes last: its success marker commits the merge.
-    for part, rows in (("seen", new_seen), ("current", merged)):
-        write_table(rows.hint("rebalance", BY), f"{table.rstrip('/')}/{part}/{VERSION}={number}", [BY])
+        write("seen", deliveries.select(*presets.FLIGHT_KEY, presets.ROW_KEY).distinct())
+        write("current", vops.latest_versions(deliveries))
     return _stored(spark, table, "current", [*done, number])
 
 
@@ -79,11 +81,11 @@ def _committed(spark: SparkSession, table: str, below: int | None = None) -> lis
 
 
 def _stored(spark: SparkSession, table: str, part: str, versions: list[int]) -> DataFrame:
-    """The rows of ``part``, for each flight date from the newest of ``versions`` that has it."""
+    """The rows of ``part``: of ``current``, for each flight date those of the newest of ``versions`` that has it."""
     base = f"{table.rstrip('/')}/{part}"
     rows = (spark.read.schema(_SCHEMAS[part]).option("basePath", base)
             .parquet(*[f"{base}/{VERSION}={v}" for v in versions]))
-    if len(versions) == 1:
+    if part == "seen" or len(versions) == 1:
         return rows.drop(VERSION)
     newest = rows.groupBy(F.col(BY).alias("day")).agg(F.max(VERSION).alias("newest"))
     return rows.join(newest, F.col(BY).eqNullSafe(F.col("day")) & (F.col(VERSION) == F.col("newest")),

@@ -62,6 +62,13 @@ def test_upsert_stream_equals_batch(spark, landing):
     assert _sorted(got.select(*want.columns)) == _sorted(want)
 
 
+def test_upserts_hold_nothing_between_batches(spark, landing):
+    legs, files, root, land = landing
+    land(files, 0)
+    jobs.upsert_flights(_source(spark, legs, root), f"{root}/cur", f"{root}/ck").awaitTermination()
+    assert os.path.isdir(f"{root}/ck/commits") and not os.path.exists(f"{root}/ck/state")
+
+
 def test_daily_counts_stream(spark, landing):
     legs, files, root, land = landing
     land(files, 0)

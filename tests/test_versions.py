@@ -108,3 +108,13 @@ def test_redeliveries_of_many_small_tasks(spark, monkeypatch):
     found = v.redeliveries(rows)
     assert f", {len(_rows())})" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, found.collect())) == want
+
+
+def test_merge_stores_only_new_load_ids_and_keeps_null_keys(spark, tmp_path):
+    table = f"file://{tmp_path}/t"
+    rows = [*_rows(), (D, None, 3, "JFK", "LAX", None, 5, "f1", T1, 1.0, 0.0, 0.0, 0.0)]
+    for part in (rows[:3], rows[2:], rows):
+        upsert_job(spark, spark.createDataFrame(part, SCHEMA), table)
+    want = sorted(map(str, v.latest_versions(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert sorted(map(str, read_current(spark, table).collect())) == want
+    assert spark.read.schema("record_id long").parquet(f"{table}/seen").count() == len({r[6] for r in rows})
